@@ -155,23 +155,31 @@ def grid_coverage(fio_totals: DataFrame, rados_totals: DataFrame) -> DataFrame:
         )
         .select("test_id", "benchmark", "iteration", "mode", F.col("s.v").alias("op_size_kib"))
     )
-    t = totals.withColumn("_present", F.lit(True))
+    t = totals.select(
+        F.col("test_id").alias("t_test_id"),
+        F.col("benchmark").alias("t_benchmark"),
+        F.col("iteration").alias("t_iteration"),
+        F.col("mode").alias("t_mode"),
+        F.col("op_size_kib").alias("t_size"),
+        "total_iops",
+        F.lit(True).alias("_present"),
+    )
     cond = [
-        grid["test_id"] == t["test_id"],
-        grid["benchmark"] == t["benchmark"],
-        grid["iteration"].eqNullSafe(t["iteration"]),
-        grid["mode"].eqNullSafe(t["mode"]),
-        grid["op_size_kib"].eqNullSafe(t["op_size_kib"]),
+        F.col("test_id") == F.col("t_test_id"),
+        F.col("benchmark") == F.col("t_benchmark"),
+        F.col("iteration").eqNullSafe(F.col("t_iteration")),
+        F.col("mode").eqNullSafe(F.col("t_mode")),
+        F.col("op_size_kib").eqNullSafe(F.col("t_size")),
     ]
     joined = grid.join(t, cond, "left")
     return joined.select(
-        grid["test_id"],
-        grid["benchmark"],
-        grid["iteration"].cast("int").alias("iteration"),
-        grid["mode"],
-        grid["op_size_kib"],
-        F.coalesce(t["_present"], F.lit(False)).alias("present"),
-        t["total_iops"],
+        "test_id",
+        "benchmark",
+        F.col("iteration").cast("int").alias("iteration"),
+        "mode",
+        "op_size_kib",
+        F.coalesce("_present", F.lit(False)).alias("present"),
+        "total_iops",
     )
 
 
@@ -186,10 +194,11 @@ def pivot_by_size(summaries: DataFrame, sizes: list[float] | None = None) -> Dat
     wide = grouped.pivot("size", values).agg(F.first("total_iops").alias("iops"), F.first("cv_pct").alias("cv"))
     renamed = []
     for c in wide.columns:
+        ref = F.col(f"`{c}`")
         if c.endswith("_iops"):
-            renamed.append(F.col(c).alias(c[: -len("_iops")]))
+            renamed.append(ref.alias(c[: -len("_iops")]))
         elif c.endswith("_cv"):
-            renamed.append(F.col(c).alias("std-dev-" + c[: -len("_cv")].removesuffix("KB")))
+            renamed.append(ref.alias("std-dev-" + c[: -len("_cv")].removesuffix("KB")))
         else:
-            renamed.append(F.col(c))
+            renamed.append(ref)
     return wide.select(*renamed)
