@@ -4,83 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from benchlake.functions.json_tree import json_numeric_leaves
 from benchlake.sources import reject_rows
 from benchlake.sources.archive import docs_named
 
-SNAPSHOT_SCHEMA = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField(
-                "_source",
-                T.StructType(
-                    [
-                        T.StructField("date", T.StringType()),
-                        T.StructField("hostname", T.StringType()),
-                        T.StructField("osd_id", T.StringType()),
-                        T.StructField("data", T.VariantType()),
-                    ]
-                ),
-            )
-        ]
-    )
+# Each saved file holds polls of several OSDs; ``data`` stays JSON text for the counter walk.
+SNAPSHOT_SCHEMA = (
+    "array<struct<_source: struct<date: string, hostname: string, osd_id: string, data: string>>>"
 )
-# Counter trees are flattened level by level; nesting deeper than this goes to rejects.
-MAX_COUNTER_DEPTH = 12
 TOLERATED_WARNING = "too few PGs per OSD"
 HEALTH_SCHEMA = "struct<health: struct<status: string, checks: map<string, struct<summary: struct<message: string>>>>>"
 
 
-def _is_number(v):
-    t = F.schema_of_variant(v)
-    return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-
+def flatten_counters(polls: DataFrame) -> DataFrame:
+    """Rows of ``(path, test_id, ts, host, osd_id, data text)`` to one row per numeric counter.
 
-def flatten_counters(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of ``(path, test_id, ts, host, osd_id, data variant)`` to one row per numeric leaf.
-
-    Each level explodes the objects of the previous one; numeric leaves are kept, arrays, text
-    and nulls are skipped. The number of levels is fixed when the plan is built.
+    The walk over each counter tree runs in one Arrow-batched function on the executors; the
+    explode into rows and everything after it are Spark operators.
     """
-    level = snapshots.select(
-        "path", "test_id", "ts", "host", "osd_id", F.lit(None).cast("string").alias("prefix"), F.col("data").alias("v")
-    )
-    leaves = []
-    for _ in range(MAX_COUNTER_DEPTH):
-        entries = level.select(
-            "path",
-            "test_id",
-            "ts",
-            "host",
-            "osd_id",
-            "prefix",
-            F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("k", "v"),
-        ).select(
-            "path",
-            "test_id",
-            "ts",
-            "host",
-            "osd_id",
-            F.when(F.col("prefix").isNull(), F.col("k")).otherwise(F.concat("prefix", F.lit("."), "k")).alias("prefix"),
-            "v",
-        )
-        leaves.append(
-            entries.filter(_is_number(F.col("v"))).select(
-                "test_id",
-                "ts",
-                "host",
-                "osd_id",
-                F.col("prefix").alias("counter"),
-                F.try_variant_get("v", "$", "double").alias("value"),
-            )
-        )
-        level = entries.filter(F.schema_of_variant("v").startswith("OBJECT"))
-    out = leaves[0]
-    for extra in leaves[1:]:
-        out = out.unionByName(extra)
-    too_deep = reject_rows(level, "perf_dump_counters", "counter_tree_too_deep", raw=F.col("prefix"))
-    return out, too_deep
+    leaves = polls.select("test_id", "ts", "host", "osd_id", F.explode(json_numeric_leaves("data")).alias("leaf"))
+    return leaves.select("test_id", "ts", "host", "osd_id", F.col("leaf.counter").alias("counter"), F.col("leaf.value").alias("value"))
 
 
 def perf_dump_rows(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -104,8 +48,7 @@ def perf_dump_rows(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
 def perf_dump_counters(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per snapshot and numeric counter; no rates are derived."""
     polls, bad_files = perf_dump_rows(snapshots)
-    counters, too_deep = flatten_counters(polls)
-    return counters, bad_files.unionByName(too_deep)
+    return flatten_counters(polls), bad_files
 
 
 def health_verdicts(snapshots: DataFrame) -> DataFrame:
