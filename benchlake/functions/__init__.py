@@ -83,8 +83,11 @@ def is_integer_text(col: Column | str) -> Column:
 
 
 def decimal_or_null(col: Column | str) -> Column:
-    """A cell read as a decimal number, null when it is not one."""
-    c = strip_ws(_c(col))
+    """A cell read as a decimal number, null when it is not one.
+
+    Runs once per telemetry cell, so it trims with ``btrim`` rather than a regular expression.
+    """
+    c = F.btrim(_c(col), F.lit(" \t\r\n"))
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
 
@@ -116,10 +119,14 @@ def split_csv(line: Column | str, quoted: bool = False) -> Column:
     the quotes are removed from every cell.
     """
     clean = F.regexp_replace(_c(line), "\r$", "")
+    plain = F.split(clean, ",", -1)
     if not quoted:
-        return F.split(clean, ",", -1)
+        return plain
+    # The quote-aware pattern looks ahead to the end of the line at every comma, so it is only
+    # used on lines that hold a quote (typically headers); other lines take the plain split.
     cells = F.split(clean, CSV_SPLIT_PATTERN, -1)
-    return F.transform(cells, lambda c: F.regexp_replace(c, '"', ""))
+    unquoted = F.transform(cells, lambda c: F.regexp_replace(c, '"', ""))
+    return F.when(clean.contains('"'), unquoted).otherwise(plain)
 
 
 # --- time --------------------------------------------------------------------------------------

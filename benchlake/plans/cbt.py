@@ -172,7 +172,7 @@ def iops_by_size_report(spark: SparkSession, root: str) -> DataFrame:
 def run_catalog(spark: SparkSession, root: str) -> DataFrame:
     """One line per run: listed benchmarks, cells, hosts, time span and usable result counts."""
     a = Archive(spark, root)
-    files = a.docs.dropDuplicates(["path"])
+    files = a.docs.distinct()
     name = F.substring_index("path", "/", -1)
     host_keys = F.size(F.json_object_keys(F.when(name == "host_map.json", F.col("content"))))
     base = files.groupBy("test_id").agg(

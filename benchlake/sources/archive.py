@@ -60,4 +60,4 @@ def archive_manifest(*tables: DataFrame) -> DataFrame:
 
 def docs_named(docs: DataFrame, name: str) -> DataFrame:
     """Distinct archive files with the given file name (rows equal in path are copies)."""
-    return docs.filter(F.col("path").endswith("/" + name) | (F.col("path") == name)).dropDuplicates(["path"])
+    return docs.filter(F.col("path").endswith("/" + name) | (F.col("path") == name)).distinct()

@@ -63,9 +63,7 @@ def fio_reports(docs: DataFrame) -> DataFrame:
     """
     name = file_name("path")
     dir_ = middle_dir("path")
-    reports = docs.filter(name.startswith("json_output.") & ~last_folder(dir_).isin(*RADOS_PHASES)).dropDuplicates(
-        ["path"]
-    )
+    reports = docs.filter(name.startswith("json_output.") & ~last_folder(dir_).isin(*RADOS_PHASES)).distinct()
     content = F.col("content")
     parsed = F.from_json(content, REPORT_SCHEMA)
     out = reports.select(
@@ -144,7 +142,7 @@ def invalid_fio_reports(reports: DataFrame) -> DataFrame:
 def _log_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines of fio logs with the fields encoded in the log's file name."""
     name = file_name("path")
-    logs = lines.filter(name.rlike(FIO_LOG_NAME)).dropDuplicates(["path", "line"])
+    logs = lines.filter(name.rlike(FIO_LOG_NAME)).distinct()
     parts = F.split(F.col("line"), ",", -1)
 
     def field(i: int):

@@ -49,9 +49,7 @@ def rados_results(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     The value may be a JSON integer or text holding only an integer; anything else, and files
     that are not a JSON object, go to rejects.
     """
-    files = _phase_files(docs.filter(file_name("path").startswith("json_output.")), RESULT_NAME).dropDuplicates(
-        ["path"]
-    )
+    files = _phase_files(docs.filter(file_name("path").startswith("json_output.")), RESULT_NAME).distinct()
     v = F.try_parse_json("content")
     parsed = files.select(
         "test_id",
@@ -95,7 +93,7 @@ def rados_samples(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Per-log facts (first ``Total time run:`` line, first marker) are aggregated from the few
     marker and total lines and joined back, so no log ever has to sit whole in one task.
     """
-    logs = _phase_files(lines, LOG_NAME).dropDuplicates(["path", "line_no"])
+    logs = _phase_files(lines, LOG_NAME).distinct()
     line = F.col("line")
     marker_text = F.regexp_extract(line, MARKER, 1)
     is_marker = line.rlike(MARKER)

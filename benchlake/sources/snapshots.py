@@ -29,7 +29,7 @@ def flatten_counters(polls: DataFrame) -> DataFrame:
 
 def perf_dump_rows(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per polled OSD of every snapshot file; plus files that are not such an array."""
-    files = snapshots.dropDuplicates(["path"])
+    files = snapshots.distinct()
     parsed = files.select("path", "test_id", "content", F.from_json("content", SNAPSHOT_SCHEMA).alias("a"))
     is_array = F.coalesce(F.schema_of_variant(F.try_parse_json("content")).startswith("ARRAY"), F.lit(False))
     bad = ~is_array | F.col("a").isNull()

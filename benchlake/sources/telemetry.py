@@ -26,7 +26,7 @@ def telemetry_files(lines: DataFrame) -> DataFrame:
     path = F.col("path")
     return (
         lines.filter(path.rlike(TELEMETRY_PATH))
-        .dropDuplicates(["path", "line_no"])
+        .distinct()
         .select(
             "test_id",
             "path",
@@ -93,11 +93,24 @@ def metric_stat_of(header: Column) -> Column:
     return expr.otherwise(header)
 
 
+def column_labels(header: DataFrame) -> DataFrame:
+    """Per file: for every value column, its metric name and direction, worked out once per header."""
+    labels = F.transform(
+        F.slice(F.col("header"), 2, F.greatest(F.size("header") - 1, F.lit(0))),
+        lambda h: F.struct(metric_stat_of(h).alias("metric_stat"), direction_of(h).alias("direction")),
+    )
+    return header.select("path", labels.alias("labels"))
+
+
 def telemetry_metrics(lines: DataFrame, exclude_tools=("pidstat",)) -> tuple[DataFrame, DataFrame]:
-    """One row per sample timestamp and numeric column of every telemetry file but pidstat's."""
+    """One row per sample timestamp and numeric column of every telemetry file but pidstat's.
+
+    Sample lines are joined to one small row per file (its column labels) by path; AQE
+    broadcasts that side when its measured size allows and splits a skewed file otherwise.
+    """
     files = telemetry_files(lines).filter(~F.col("tool").isin(*exclude_tools))
     samples, rejects = parsed_samples(files)
-    joined = samples.join(headers(files), "path")
+    joined = samples.join(column_labels(headers(files)), "path")
     cells = joined.select(
         "test_id",
         "cell_dir",
@@ -105,10 +118,10 @@ def telemetry_metrics(lines: DataFrame, exclude_tools=("pidstat",)) -> tuple[Dat
         "tool",
         "metric_file",
         F.timestamp_millis("ts_ms").alias("ts"),
-        "header",
+        "labels",
         F.posexplode("values").alias("pos", "value"),
     )
-    head = F.get(F.col("header"), F.col("pos") + 1)
+    label = F.get(F.col("labels"), F.col("pos"))
     metrics = cells.select(
         "test_id",
         "cell_dir",
@@ -116,8 +129,8 @@ def telemetry_metrics(lines: DataFrame, exclude_tools=("pidstat",)) -> tuple[Dat
         "tool",
         "metric_file",
         "ts",
-        metric_stat_of(head).alias("metric_stat"),
-        direction_of(head).alias("direction"),
+        label["metric_stat"].alias("metric_stat"),
+        label["direction"].alias("direction"),
         F.col("value").cast("double"),
     )
     return metrics, rejects

@@ -114,7 +114,7 @@ def host_services(records: DataFrame) -> DataFrame:
 
 def host_cpu_facts(captures: DataFrame) -> DataFrame:
     """CPU facts per host from captured ``lscpu`` output."""
-    lines = captures.filter(F.col("source") == "lscpu").dropDuplicates(["test_id", "host", "line_no"])
+    lines = captures.filter(F.col("source") == "lscpu").distinct()
     kv = lines.filter(F.col("line").contains(":")).select(
         "test_id",
         "host",
@@ -149,7 +149,7 @@ def host_interfaces(captures: DataFrame) -> DataFrame:
     An ``inet`` line belongs to the nearest interface line above it: a running maximum of the
     interface line numbers within one host's listing, which is one command's output and so small.
     """
-    lines = captures.filter(F.col("source") == "ip_addr").dropDuplicates(["test_id", "host", "line_no"])
+    lines = captures.filter(F.col("source") == "ip_addr").distinct()
     iface = F.regexp_extract("line", r"^[0-9]+: ([^:]*)", 1)
     is_iface = F.col("line").rlike(r"^[0-9]+: ")
     tokens = F.split(strip_ws("line"), r"\s+")
@@ -214,9 +214,7 @@ def service_pids(services: DataFrame, captures: DataFrame) -> DataFrame:
     equi-join on (run, host, type, id) rather than a comparison of every service with every line.
     """
     daemons = services.filter(F.col("service_type").isin("mon", "osd", "mgr", "mds"))
-    ps = captures.filter((F.col("source") == "ps") & ~F.col("line").contains("grep")).dropDuplicates(
-        ["test_id", "host", "line_no"]
-    )
+    ps = captures.filter((F.col("source") == "ps") & ~F.col("line").contains("grep")).distinct()
     mentions = ps.select(
         "test_id",
         "host",
