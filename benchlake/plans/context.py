@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from benchlake.operators import summaries as S
 from benchlake.sources import configs, fio, rados, topology
 from benchlake.sources.tables import DataFolder
+from benchlake.workspace import reliable_checkpoint
 
 
 class Archive:
@@ -29,9 +30,18 @@ class Archive:
     def docs(self) -> DataFrame:
         return self.raw.archive_docs
 
+    @cached_property
+    def settings(self) -> DataFrame:
+        """Parsed settings files, materialised once per job in the shared checkpoint folder.
+
+        Routing, summaries and comparisons reach the settings through several branches of one
+        plan; reading a stored copy keeps the YAML helper to a single pass over the files.
+        """
+        return reliable_checkpoint(configs.parsed_settings(self.docs))
+
     @cached_property
     def suites_and_rejects(self) -> tuple[DataFrame, DataFrame]:
-        return configs.suite_configs(self.docs)
+        return configs.suite_configs(self.docs, self.settings)
 
     @property
     def suites(self) -> DataFrame:
@@ -39,7 +49,7 @@ class Archive:
 
     @cached_property
     def cells_and_rejects(self) -> tuple[DataFrame, DataFrame]:
-        return configs.cell_configs(self.docs)
+        return configs.cell_configs(self.docs, self.settings)
 
     @property
     def cells(self) -> DataFrame:
@@ -103,7 +113,12 @@ class Archive:
 
     @cached_property
     def summaries(self) -> DataFrame:
-        return S.union_summaries(self.fio_summary, self.rados_summary)
+        """fio and rados summaries, materialised once: one row per run, mode and size.
+
+        Comparisons join the summaries with themselves; a stored copy keeps each side from
+        recomputing the reports, settings and aggregations underneath.
+        """
+        return reliable_checkpoint(S.union_summaries(self.fio_summary, self.rados_summary))
 
     @cached_property
     def host_records_and_rejects(self) -> tuple[DataFrame, DataFrame]:

@@ -11,26 +11,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from benchlake.functions import duration_seconds, middle_dir, strip_ws, to_kib
+from benchlake.functions import duration_seconds, file_name, middle_dir, strip_ws, to_kib
 from benchlake.functions.yaml_text import yaml_to_json
 from benchlake.sources import reject_rows
-from benchlake.sources.archive import docs_named
 
+SETTINGS_FILES = ("cbt_config.yaml", "benchmark_config.yaml")
 
-def _parsed(files: DataFrame) -> DataFrame:
-    return files.withColumn("_yaml", yaml_to_json(F.col("content")))
+
+def parsed_settings(docs: DataFrame) -> DataFrame:
+    """Distinct suite and cell settings files with their YAML parsed (column ``_yaml``).
+
+    Both kinds go through the YAML helper in one pass. The result has one row per settings file,
+    small next to the result and log tables, so jobs that use it several times can materialise
+    it once.
+    """
+    files = docs.filter(file_name("path").isin(*SETTINGS_FILES)).select("test_id", "path", "modified", "content")
+    return files.distinct().withColumn("_yaml", yaml_to_json(F.col("content")))
+
+
+def _settings(docs: DataFrame, parsed: DataFrame | None, name: str) -> DataFrame:
+    files = parsed if parsed is not None else parsed_settings(docs)
+    return files.filter(file_name("path") == name)
 
 
 def _json_list(doc: str, path: str):
     return F.coalesce(F.from_json(F.get_json_object(F.col(doc), path), "array<string>"), F.array().cast("array<string>"))
 
 
-def suite_configs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def suite_configs(docs: DataFrame, parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """One record per run from its ``cbt_config.yaml``, dated by the file's modification time.
 
-    Returns ``(suites, rejects)``; files that are not valid YAML are rejected.
+    Returns ``(suites, rejects)``; files that are not valid YAML are rejected. ``parsed`` is the
+    output of :func:`parsed_settings` when the caller already has it.
     """
-    files = _parsed(docs_named(docs, "cbt_config.yaml").select("test_id", "path", "modified", "content"))
+    files = _settings(docs, parsed, "cbt_config.yaml")
     good = files.filter(F.col("_yaml.error").isNull()).select(
         "test_id", "path", "modified", F.col("_yaml.doc_json").alias("config_json")
     )
@@ -57,13 +71,13 @@ def suite_configs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return suites, rejects
 
 
-def cell_configs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def cell_configs(docs: DataFrame, parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Typed settings of every cell directory from its ``benchmark_config.yaml``.
 
     Returns ``(cells, rejects)``. ``config`` keeps every ``cluster`` setting as text; the typed
     columns are read from it with tolerant casts.
     """
-    files = _parsed(docs_named(docs, "benchmark_config.yaml").select("test_id", "path", "modified", "content"))
+    files = _settings(docs, parsed, "benchmark_config.yaml")
     good = files.filter(F.col("_yaml.error").isNull())
     config = F.coalesce(
         F.from_json(F.col("_yaml.cluster_json"), "map<string,string>"), F.create_map().cast("map<string,string>")
