@@ -39,7 +39,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return float(v)
     if isinstance(v, (np.floating,)):
         return norm(float(v))
     if isinstance(v, (np.integer,)):
@@ -61,14 +61,30 @@ def norm(v):
     return v
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return float(f"{v:.6g}")
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, repr(_coarse(x))) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def diff_rows(expected: list[tuple], actual: list[tuple], limit: int = 5) -> str:
-    """Empty when both hold the same rows (as multisets), else a short description of the difference."""
+    """Empty when both hold the same rows (as multisets, floats to a relative 1e-9), else the difference."""
     e, a = sorted(expected, key=_key), sorted(actual, key=_key)
-    if e == a:
+    if len(e) == len(a) and all(_close(x, y) for x, y in zip(e, a)):
         return ""
     from collections import Counter
 
