@@ -134,6 +134,27 @@ def rados_phase_stats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def rados_latency_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of per-second rados latency per cell and phase.
+
+    Uses the seconds whose latency the log reports: rados bench prints ``-`` for a second with no
+    completed operation, which the samples carry as 0, so those seconds are left out. Sketches
+    merge map-side, so a cell with a large share of all samples is never gathered in one task.
+    """
+    samples = Archive(spark, root).rados_samples.filter(F.col("last_lat_s") > 0)
+    q = F.percentile_approx("last_lat_s", [0.5, 0.9, 0.99], accuracy)
+    g = samples.groupBy("test_id", "cell_dir", "phase").agg(F.count(F.lit(1)).alias("samples"), q.alias("q"))
+    return g.select(
+        "test_id",
+        "cell_dir",
+        "phase",
+        "samples",
+        F.col("q")[0].alias("p50_s"),
+        F.col("q")[1].alias("p90_s"),
+        F.col("q")[2].alias("p99_s"),
+    )
+
+
 def all_summaries(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """fio and rados bench summaries of every run, stored as the summaries table.
 

@@ -106,3 +106,20 @@ def test_exported_host_map_reads_back_to_the_same_rows(spark, small_dir, scratch
         _, rows_b = sql_check.spark_rows(b.select(*sorted(a.columns)))
         problem = sql_check.diff_rows(rows_a, rows_b)
         assert not problem, problem
+
+
+def test_rados_latency_quantiles_within_one_percent_of_rank(spark, small_dir):
+    samples = cbt.rados_samples(spark, small_dir).filter(F.col("last_lat_s") > 0)
+    groups = {}
+    for r in samples.select("test_id", "cell_dir", "phase", "last_lat_s").collect():
+        groups.setdefault((r.test_id, r.cell_dir, r.phase), []).append(r.last_lat_s)
+    rows = cbt.rados_latency_quantiles(spark, small_dir).collect()
+    assert len(rows) == len(groups) > 0
+    for r in rows:
+        values = groups[(r.test_id, r.cell_dir, r.phase)]
+        n = len(values)
+        assert r.samples == n
+        for q, v in ((0.5, r.p50_s), (0.9, r.p90_s), (0.99, r.p99_s)):
+            assert v in values
+            rank = sum(1 for x in values if x <= v)
+            assert abs(rank - math.ceil(q * n)) <= 0.01 * n + 1
