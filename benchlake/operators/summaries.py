@@ -183,6 +183,11 @@ def grid_coverage(fio_totals: DataFrame, rados_totals: DataFrame) -> DataFrame:
     )
 
 
+def size_label(kib: float) -> str:
+    """Column label of a block size: KiB with trailing zeros dropped, e.g. 0.5KB, 4KB, 1024KB."""
+    return f"{kib:.3f}".rstrip("0").rstrip(".") + "KB"
+
+
 def pivot_by_size(summaries: DataFrame, sizes: list[float] | None = None) -> DataFrame:
     """Wide report: per run, benchmark and mode, IOPS as ``<size>KB`` and CV as ``std-dev-<size>``."""
     label = F.concat(F.regexp_replace(F.format_number("op_size_kib", 3), r"\.?0+$|,", ""), F.lit("KB"))
@@ -190,7 +195,7 @@ def pivot_by_size(summaries: DataFrame, sizes: list[float] | None = None) -> Dat
         "test_id", "benchmark", "mode", label.alias("size"), "total_iops", "cv_pct"
     )
     grouped = rows.groupBy("test_id", "benchmark", "mode")
-    values = None if sizes is None else [f"{s:g}KB" for s in sizes]
+    values = None if sizes is None else [size_label(s) for s in sorted(sizes)]
     wide = grouped.pivot("size", values).agg(F.first("total_iops").alias("iops"), F.first("cv_pct").alias("cv"))
     renamed = []
     for c in wide.columns:

@@ -187,7 +187,10 @@ def grid_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def iops_by_size_report(spark: SparkSession, root: str) -> DataFrame:
     """Wide report: per run and mode, IOPS and CV with one column per block size."""
-    return S.pivot_by_size(Archive(spark, root).summaries)
+    summaries = Archive(spark, root).summaries
+    # One value per block size in use (a handful); listing them orders the columns by size.
+    sizes = [r[0] for r in summaries.select("op_size_kib").distinct().dropna().collect()]
+    return S.pivot_by_size(summaries, sizes)
 
 
 def run_catalog(spark: SparkSession, root: str) -> DataFrame:
