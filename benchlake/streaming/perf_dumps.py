@@ -3,7 +3,8 @@
 Snapshot files land in a folder as they are saved; each micro-batch is flattened with the same
 expressions as the batch reader and appended to the counter table. The intake is stateless: the
 sink skips counter rows whose key the table already holds, so a file listed twice, a replayed
-batch or a restart from the checkpoint leaves the table as if every file had been read once.
+batch or a restart from the checkpoint leaves the table as if every file had been read once. The
+table is partitioned by run, and each micro-batch reads back only the runs it holds.
 """
 
 from __future__ import annotations
@@ -41,11 +42,15 @@ def _sink(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         counters, _ = perf_dump_counters(batch)
-        existing = read_counters(spark, target).select(*COUNTER_KEY)
-        fresh = counters.dropDuplicates(COUNTER_KEY).join(existing, [
-            counters[k].eqNullSafe(existing[k]) for k in COUNTER_KEY
-        ], "left_anti")
-        reliable_checkpoint(fresh).write.mode("append").parquet(target)
+        counters = reliable_checkpoint(counters.dropDuplicates(COUNTER_KEY))
+        # The stored table is partitioned by run, so a micro-batch is checked only against the
+        # runs it holds (a handful of ids), not against everything stored so far.
+        runs = [r["test_id"] for r in counters.select("test_id").distinct().collect()]
+        if not runs:
+            return
+        existing = read_counters(spark, target).filter(F.col("test_id").isin(*runs)).select(*COUNTER_KEY)
+        fresh = counters.join(existing, [counters[k].eqNullSafe(existing[k]) for k in COUNTER_KEY], "left_anti")
+        fresh.write.mode("append").partitionBy("test_id").parquet(target)
 
     return write
 
