@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from benchlake.sources.snapshots import perf_dump_counters
+from benchlake.streaming import stop_between_batches
 from benchlake.workspace import reliable_checkpoint
 
 SNAPSHOT_FILE_SCHEMA = "path string, test_id string, modified timestamp, content string"
@@ -65,9 +66,9 @@ def start_perf_intake(
 
 
 def run_for(query: StreamingQuery, seconds: float) -> None:
-    """Let ``query`` run for ``seconds`` (or until it ends), then stop it."""
+    """Let ``query`` run for ``seconds`` (or until it ends), then stop it at the next batch boundary."""
     query.awaitTermination(seconds)
-    query.stop()
+    stop_between_batches(query)
 
 
 def counters_of(spark: SparkSession, target: str) -> DataFrame:
