@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from benchlake.sources.telemetry import headers, parsed_samples, telemetry_files
+from benchlake.functions import split_csv
+from benchlake.sources.telemetry import parsed_samples, telemetry_files
 
 # Daemon labels checked in this order; a later match wins over an earlier one.
 DAEMON_COMMANDS = ("ceph-mon", "ceph-osd", "ceph-mgr", "ceph-mds", "ceph-rgw")
@@ -46,8 +47,9 @@ def resolve_hosts(hosts: DataFrame) -> DataFrame:
 
 def process_columns(files: DataFrame, hosts: DataFrame, host_services: DataFrame) -> DataFrame:
     """Per pidstat file: a map from column position to (pid, process, service id) plus the divisor."""
-    head = headers(files).join(
-        files.filter(F.col("line_no") == 0).select("path", "test_id", "host", "metric_file"), "path"
+    # One header row per file (copies are already removed), with the file's run, host and metric.
+    head = files.filter(F.col("line_no") == 0).select(
+        "path", "test_id", "host", "metric_file", split_csv("line", quoted=True).alias("header")
     )
     aliases = resolve_hosts(hosts)
     head = head.join(aliases, [head["test_id"] == aliases["test_id"], head["host"] == aliases["alias"]], "left").select(
