@@ -59,3 +59,20 @@ def test_every_telemetry_line_is_kept_or_rejected(spark, odd_dir):
     counts = {r.reason: r["count"] for r in rejected}
     assert counts.get("bad_cell", 0) == partial
     assert whole + partial + counts.get("bad_timestamp", 0) == data_lines.count()
+
+
+def test_sample_ids_are_one_per_distinct_sample_and_stable(spark, odd_dir):
+    keys = ["test_id", "cell_dir", "host", "thread", "metric", "job", "offset_ms", "direction", "value"]
+    distinct = cbt.fio_samples(spark, odd_dir).select(*keys).distinct().count()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        first = cbt.fio_sample_ids(spark, odd_dir)
+        rows_a = {(r.doc_id, tuple(r[k] for k in keys)) for r in first.collect()}
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        rows_b = {(r.doc_id, tuple(r[k] for k in keys)) for r in cbt.fio_sample_ids(spark, odd_dir).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert rows_a == rows_b
+    assert len(rows_a) == distinct == len({d for d, _ in rows_a})
+    assert all(len(d) == 32 and d == d.lower() and int(d, 16) >= 0 for d, _ in rows_a)
