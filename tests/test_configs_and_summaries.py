@@ -102,3 +102,10 @@ def test_grid_marks_every_combination(spark, archive):
     grid = cbt.grid_coverage(spark, archive).collect()
     assert {(r.iteration, r.mode, r.present) for r in grid} == {(0, "randrw", True), (1, "randrw", True)}
     assert sorted(r.total_iops for r in grid) == [150, 180]
+
+
+def test_run_catalog_counts_files_once(spark, archive):
+    (row,) = cbt.run_catalog(spark, archive).collect()
+    assert row.benchmarks == ["librbdfio", "radosbench"]
+    assert (row.cells, row.hosts, row.fio_reports, row.rados_results) == (5, 0, 2, 0)
+    assert row.first_ts == row.last_ts == dt.datetime(2024, 4, 1, 10, 0)
