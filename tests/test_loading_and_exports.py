@@ -123,3 +123,24 @@ def test_rados_latency_quantiles_within_one_percent_of_rank(spark, small_dir):
             assert v in values
             rank = sum(1 for x in values if x <= v)
             assert abs(rank - math.ceil(q * n)) <= 0.01 * n + 1
+
+
+def test_second_ingest_of_the_same_archives_creates_nothing(spark, odd_dir, scratch):
+    target = os.path.join(scratch, "cos_records")
+    first = {r.dataset: r for r in loading.ingest_cosbench_archive(spark, odd_dir, target).collect()}
+    second = {r.dataset: r for r in loading.ingest_cosbench_archive(spark, odd_dir, target).collect()}
+    assert set(first) == set(second) == {"cos_runs", "cos_stages", "cos_metrics"}
+    for name in first:
+        assert first[name].created > 0 and first[name].failed == 0
+        assert second[name].created == 0 and second[name].duplicates == second[name].rows
+    stored = L.read_target(spark, target)
+    assert stored.count() == sum(r.created for r in first.values())
+    assert stored.groupBy("doc_id").count().filter("count > 1").count() == 0
+
+
+def test_rejects_table_gathers_every_reader(spark, odd_dir, scratch):
+    rejects = loading.quarantine_rejects(spark, odd_dir, os.path.join(scratch, "rejects"))
+    assert rejects.columns == ["dataset", "test_id", "path", "line_no", "reason", "raw"]
+    datasets = {r.dataset for r in rejects.select("dataset").distinct().collect()}
+    assert {"telemetry", "fio_samples", "bulk_records"} <= datasets
+    assert rejects.filter(F.col("reason").isNull()).count() == 0
