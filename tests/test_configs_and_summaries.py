@@ -109,3 +109,27 @@ def test_run_catalog_counts_files_once(spark, archive):
     assert row.benchmarks == ["librbdfio", "radosbench"]
     assert (row.cells, row.hosts, row.fio_reports, row.rados_results) == (5, 0, 2, 0)
     assert row.first_ts == row.last_ts == dt.datetime(2024, 4, 1, 10, 0)
+
+
+def test_fio_cv_follows_the_mode(spark):
+    from benchlake.operators.summaries import fio_summary
+
+    ts = dt.datetime(2024, 1, 1)
+    totals = [
+        ("r", 0, "randread", 4.0, 100, 0, ts), ("r", 1, "randread", 4.0, 120, 0, ts),
+        ("r", 0, "write", 4.0, 0, 50, ts), ("r", 1, "write", 4.0, 0, 70, ts),
+        ("r", 0, "randrw", 4.0, 100, 50, ts), ("r", 1, "randrw", 4.0, 120, 60, ts),
+        ("r", 0, "rw", 4.0, 100, 50, ts), ("r", 1, "rw", 4.0, 120, 60, ts),
+        ("r", 0, "read", 8.0, 100, 0, ts),
+        ("r", 0, "read", 16.0, 0, 0, ts), ("r", 1, "read", 16.0, 0, 0, ts),
+    ]
+    df = spark.createDataFrame(
+        totals, "test_id string, iteration int, mode string, op_size_kib double, read_total long, write_total long, first_ts timestamp"
+    )
+    got = {(r.mode, r.op_size_kib): r.cv_pct for r in fio_summary(df).collect()}
+    sd = statistics.stdev
+    assert got[("randread", 4.0)] == round(100 * sd([100, 120]) / 110, 3)
+    assert got[("write", 4.0)] == round(100 * sd([50, 70]) / 60, 3)
+    assert got[("randrw", 4.0)] == pytest.approx(round(100 * (sd([100, 120]) + sd([50, 60])) / 165, 3), abs=0.0011)
+    # 'rw' names neither read, write nor randrw; one iteration or a zero mean gives no CV either.
+    assert got[("rw", 4.0)] is None and got[("read", 8.0)] is None and got[("read", 16.0)] is None
