@@ -133,3 +133,19 @@ def test_fio_cv_follows_the_mode(spark):
     assert got[("randrw", 4.0)] == pytest.approx(round(100 * (sd([100, 120]) + sd([50, 60])) / 165, 3), abs=0.0011)
     # 'rw' names neither read, write nor randrw; one iteration or a zero mean gives no CV either.
     assert got[("rw", 4.0)] is None and got[("read", 8.0)] is None and got[("read", 16.0)] is None
+
+
+def test_cell_settings_keep_numbers_as_written(spark, scratch):
+    text = (
+        "cluster:\n  benchmark: librbdfio\n  iteration: 0\n  iodepth: 032\n  ratio: 1.50\n  write_only: True\n"
+        "  readmode: ''\n  note:\n  op_size: 4096B\n  time: 300S\n"
+    )
+    docs = [("r", "r/results/00000000/idZ/benchmark_config.yaml", dt.datetime(2024, 1, 1), len(text), text)]
+    spark.createDataFrame(docs, "test_id string, path string, modified timestamp, size long, content string").write.parquet(
+        os.path.join(scratch, "archive_docs.parquet")
+    )
+    (row,) = cbt.cell_configs(spark, scratch).collect()
+    assert row.config["iodepth"] == "032" and row.config["ratio"] == "1.50"
+    assert row.config["write_only"] == "true" and row.write_only is True
+    assert row.config["note"] is None and row.readmode is None
+    assert (row.op_size_kib, row.time_s, row.iteration) == (4.0, 300, 0)
