@@ -149,3 +149,20 @@ def test_cell_settings_keep_numbers_as_written(spark, scratch):
     assert row.config["write_only"] == "true" and row.write_only is True
     assert row.config["note"] is None and row.readmode is None
     assert (row.op_size_kib, row.time_s, row.iteration) == (4.0, 300, 0)
+
+
+def test_invalid_suite_file_is_rejected_not_read(spark):
+    from benchlake.sources import configs
+
+    good = "cluster:\n  clients: [a]\nbenchmarks:\n  radosbench: {}\n"
+    bad = "cluster: [unclosed\nbenchmarks:\n  librbdfio: {}\n"
+    docs = spark.createDataFrame(
+        [("g", "g/cbt_config.yaml", dt.datetime(2024, 1, 1), len(good), good),
+         ("b", "b/cbt_config.yaml", dt.datetime(2024, 1, 1), len(bad), bad)],
+        "test_id string, path string, modified timestamp, size long, content string",
+    )
+    suites, rejects = configs.suite_configs(docs)
+    assert [(r.test_id, r.benchmarks, r.clients, r.iterations) for r in suites.collect()] == [("g", ["radosbench"], ["a"], None)]
+    (rej,) = rejects.collect()
+    assert (rej.dataset, rej.test_id, rej.path, rej.raw) == ("suite_configs", "b", "b/cbt_config.yaml", bad)
+    assert rej.reason.startswith("yaml")
