@@ -166,3 +166,15 @@ def test_invalid_suite_file_is_rejected_not_read(spark):
     (rej,) = rejects.collect()
     assert (rej.dataset, rej.test_id, rej.path, rej.raw) == ("suite_configs", "b", "b/cbt_config.yaml", bad)
     assert rej.reason.startswith("yaml")
+
+
+def test_overlay_summaries_labels_by_list_position(spark, archive, tmp_path):
+    from benchlake.plans import comparisons
+
+    anchor = dt.datetime(2030, 1, 1)
+    out = comparisons.overlay_summaries(
+        spark, archive, runs=["missing", "r1", "r1"], anchor=anchor, comparison_id="c1", output=str(tmp_path / "aligned")
+    ).collect()
+    assert [(r.comparison_id, r.series_id, r.test_id, r.ts) for r in out] == [("c1", "B", "r1", anchor)]
+    assert out[0].original_ts == dt.datetime(2024, 4, 1, 10, 16, 40)
+    assert (tmp_path / "aligned" / "comparison_id=c1").is_dir()
