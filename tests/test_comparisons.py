@@ -82,3 +82,21 @@ def test_overlay_keeps_gaps_and_labels_by_first_position(spark):
     for r in out:
         first = min(x.original_ts for x in out if x.test_id == r.test_id)
         assert r.ts - anchor == r.original_ts - first
+
+
+def test_wide_report_orders_sizes_and_places_values(spark):
+    from benchlake.operators.summaries import pivot_by_size
+
+    rows = [
+        ("r1", "librbdfio", "read", 64.0, _t(1), 2, 1.0, 0.0, 10.0, 1.5),
+        ("r1", "librbdfio", "read", 0.5, _t(1), 2, 1.0, 0.0, 20.0, None),
+        ("r1", "librbdfio", "read", 4.0, _t(1), 2, 1.0, 0.0, 30.0, 2.5),
+        ("r1", "librbdfio", "write", 4.0, _t(1), 2, 0.0, 1.0, 40.0, None),
+    ]
+    df = spark.createDataFrame(rows, SUMMARY)
+    wide = pivot_by_size(df, [64.0, 0.5, 4.0])
+    assert wide.columns == [
+        "test_id", "benchmark", "mode", "0.5KB", "std-dev-0.5", "4KB", "std-dev-4", "64KB", "std-dev-64",
+    ]
+    got = {r["mode"]: tuple(r[c] for c in wide.columns[3:]) for r in wide.collect()}
+    assert got == {"read": (20.0, None, 30.0, 2.5, 10.0, 1.5), "write": (None, None, 40.0, None, None, None)}
