@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benchlake.llm import decontamination, language_id, packing, quality, simhash, toxicity
+from benchlake.llm import decontamination, language_id, likelihood, nearest, packing, quality, simhash, toxicity
 from benchlake.llm.labelled import labelled_sample
 
 TOXIC_AT, GOOD_AT = 0.5, 0.3
@@ -70,3 +70,16 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = N
     """Where does each piece of each document go in the training sequences of 1024 tokens?"""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.pack_documents(_table(spark, folder, "documents"), tokenizer, capacity=1024, end_id=2)
+
+
+def document_likelihood(spark: SparkSession, folder: str, pieces: str | None = None) -> DataFrame:
+    """How probable is each document's text, given four fifths of the corpus?"""
+    pieces = pieces or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    scored = likelihood.document_likelihoods(_table(spark, folder, "documents"), pieces, learn=_fold(5) != 1)
+    return scored.withColumn("held_out", _fold(5) == 1)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Which 20 vectors are nearest to every twentieth one?"""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
