@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benchlake.llm import decontamination, language_id, likelihood, nearest, packing, quality, simhash, toxicity
+from benchlake.llm import decontamination, language_id, likelihood, nearest, packing, quality, repeats, simhash, toxicity
 from benchlake.llm.labelled import labelled_sample
 
 TOXIC_AT, GOOD_AT = 0.5, 0.3
@@ -83,3 +83,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Which 20 vectors are nearest to every twentieth one?"""
     vectors = _table(spark, folder, "embeddings")
     return nearest.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that stand earlier in the corpus?"""
+    cleaned = repeats.repeated_strings(_table(spark, folder, "documents"), length=100)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["length"])
+    return cleaned.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
