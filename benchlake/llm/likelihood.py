@@ -26,7 +26,7 @@ from benchlake.llm.text_bytes import LOWER, SpanHasher, text_blocks, word_spans
 from benchlake.workspace import reliable_checkpoint
 
 WORDS_AT_HAND = 1 << 20
-BLOCK = 8 << 20
+BLOCK = 4 << 20
 LATTICE_BLOCK = 256 << 10
 NONE = -1e30
 

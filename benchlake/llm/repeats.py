@@ -27,7 +27,7 @@ from benchlake.workspace import reliable_checkpoint
 
 ANCHOR = 20  # bytes
 SHARD_STRETCHES = 20_000
-BLOCK = 8 << 20
+BLOCK = 2 << 20
 BETWEEN = b"\xff"  # in no UTF-8 text
 NO_ID = 2**63 - 1
 
