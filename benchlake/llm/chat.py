@@ -43,8 +43,9 @@ def _ancestors(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
             return levels, state.where("up is null").select(*KEY, "depth", "total")
         levels.append(links)
         above = state.select("tree", F.col("message").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"), F.col("total").alias("_total"))
-        state = state.join(above, ["tree", "up"], "left").select(*KEY, F.col("_up").alias("up"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"), (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"))
-        state = reliable_checkpoint(state)
+        done = state.where("up is null")
+        further = state.where("up is not null").join(above, ["tree", "up"]).select(*KEY, F.col("_up").alias("up"), (F.col("depth") + F.col("_depth")).alias("depth"), (F.col("total") + F.col("_total")).alias("total"))
+        state = reliable_checkpoint(done.unionByName(further))
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
