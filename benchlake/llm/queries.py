@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from benchlake.llm import decontamination, language_id, likelihood, nearest, packing, quality, repeats, simhash, toxicity
 from benchlake.llm.labelled import labelled_sample
+from benchlake.llm.text_bytes import send_texts_in_small_batches
 
 TOXIC_AT, GOOD_AT = 0.5, 0.3
 TOXICITY_SAMPLE, QUALITY_SAMPLE = 2000, 1000  # labelled documents of each class that are learned from
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    send_texts_in_small_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

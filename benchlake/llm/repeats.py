@@ -18,11 +18,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from benchlake.llm.suffix_array import permuted_common_prefixes, suffix_array
-from benchlake.llm.text_bytes import SpanHasher, mixed, text_blocks
+from benchlake.llm.text_bytes import SpanHasher, give_memory_back, mixed, text_blocks
 from benchlake.workspace import reliable_checkpoint
 
 ANCHOR = 20  # bytes
@@ -144,12 +144,13 @@ def _runs(places: np.ndarray) -> np.ndarray:
     return np.stack([places[np.append(0, gaps + 1)], places[np.append(gaps, len(places) - 1)]], 1).ravel()
 
 
-def repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_strings(docs: DataFrame, length: int = 100, as_text: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove each byte of a UTF-8 text that a string of `length` bytes covers which starts earlier too.
 
     Earlier is in a document of smaller id, or before in the same one; strings overlap, never cross
     documents, and are judged on the texts as given. Returns the id (an integer), `n_bytes`, the removed
-    `spans` (start and length in bytes, runs that touch are one) and `kept`, the bytes left. A null text
+    `spans` (start and length in bytes, runs that touch are one) and `kept`, the bytes left, or with
+    `as_text` the text left, without characters of which a part was removed. A null text
     is an empty one; a null id comes after all others; rows that repeat an id are one document whose
     equal strings at the same place are no repeats.
     """
@@ -204,6 +205,7 @@ def repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
         runs = [np.zeros(0, np.int64)] * len(one)
         for k, places in _repeats_in_shard(hashes, keys, starts, sizes, data, length):
             runs[k] = _runs(places)
+        give_memory_back()
         edges = np.cumsum([0, *map(len, runs)]).astype(np.int32)
         return pa.table([pa.array(keys), pa.array(starts), pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate(runs) if runs else np.zeros(0, np.int64)))], ["key", "start", "runs"])
 
@@ -211,7 +213,7 @@ def repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     firsts = sent.groupBy("shard").applyInArrow(compare, "key long, start long, runs array<long>")
     firsts = firsts.groupBy("key").agg(F.collect_list(F.struct("start", "runs")).alias("firsts"))
 
-    @F.arrow_udf("struct<n_bytes: long, spans: array<struct<start: long, length: long>>, kept: binary>")
+    @F.arrow_udf(f"struct<n_bytes: long, spans: array<struct<start: long, length: long>>, kept: {'string' if as_text else 'binary'}>")
     def remove(texts: pa.Array, marks: pa.Array, firsts: pa.Array) -> pa.Array:
         parts = []
         for row, data, offsets in text_blocks(texts, BLOCK):
@@ -233,19 +235,12 @@ def repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
             from_, to = np.flatnonzero(edge), np.flatnonzero(last) + 1
             spans = pa.StructArray.from_arrays([pa.array(from_ - offsets[np.searchsorted(offsets, from_, "right") - 1]), pa.array(to - from_)], ["start", "length"])
             left = np.concatenate([[0], np.cumsum(~cover)])[offsets]
-            kept = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(left.astype(np.int64)), pa.py_buffer(data[~cover])])
-            parts.append(pa.StructArray.from_arrays([pa.array(np.diff(offsets)), pa.ListArray.from_arrays(pa.array(np.searchsorted(from_, offsets).astype(np.int32)), spans), kept.cast(pa.binary())], ["n_bytes", "spans", "kept"]))
+            kept = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(left.astype(np.int64)), pa.py_buffer(data[~cover])]).cast(pa.binary())
+            if as_text:
+                kept = pa.array([k.decode("utf-8", "ignore") for k in kept.to_pylist()], pa.string())
+            parts.append(pa.StructArray.from_arrays([pa.array(np.diff(offsets)), pa.ListArray.from_arrays(pa.array(np.searchsorted(from_, offsets).astype(np.int32)), spans), kept], ["n_bytes", "spans", "kept"]))
         return pa.concat_arrays(parts)
 
     cleaned = marked.join(firsts, "key", "left").select("key", remove.asNondeterministic()("text", "marks", "firsts").alias("r"))
     return cleaned.select(F.when(F.col("key") != NO_ID, F.col("key")).alias(id_col), "r.*")
 
-
-def readable(kept: Column) -> Column:
-    """Bytes as text, without characters of which a part was removed."""
-
-    @F.arrow_udf("string")
-    def decoded(values: pa.Array) -> pa.Array:
-        return pa.array([None if v is None else v.decode("utf-8", "ignore") for v in values.to_pylist()], pa.string())
-
-    return decoded(kept)

@@ -7,12 +7,17 @@ spans at once. Rows are never cut: a text longer than a block is a block of its
 
 from __future__ import annotations
 
+import ctypes
+import ctypes.util
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
+ROWS_IN_BATCH = 1000
 
 WHITE = np.zeros(256, bool)
 WHITE[[32, *range(9, 14)]] = True
@@ -24,6 +29,30 @@ _FACTOR = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
+def send_texts_in_small_batches(spark: SparkSession) -> None:
+    """Send fewer rows at once to Python workers than Spark does by default.
+
+    A batch of whole documents takes many times the room of one of numbers, in the executor and in the
+    worker. The setting holds for the session.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_IN_BATCH))
+
+
+@cache
+def _trim():
+    name = ctypes.util.find_library("c") or "libc.so.6"
+    try:
+        return ctypes.CDLL(name).malloc_trim
+    except (OSError, AttributeError):  # other systems give memory back by themselves
+        return lambda _: 0
+
+
+def give_memory_back() -> None:
+    """Return what a worker no longer uses to the system; workers live on from job to job."""
+    pa.default_memory_pool().release_unused()
+    _trim()(0)
+
+
 def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of rows with at most `limit` bytes of text together (or one longer row).
 
@@ -43,6 +72,7 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
         yield row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
+    give_memory_back()
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, outside: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

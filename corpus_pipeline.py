@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benchlake.llm import decontamination, packing, queries, repeats, simhash, toxicity
+from benchlake.llm.text_bytes import send_texts_in_small_batches
 from benchlake.workspace import run_folder
 
 
@@ -25,12 +26,14 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in which no sentence is likely to offend."""
+    send_texts_in_small_batches(spark)
     model = queries.toxicity_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(toxicity.toxicity(F.col("text"), model)["score"] < queries.TOXIC_AT)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
+    send_texts_in_small_batches(spark)
     groups = simhash.simhash_groups(docs, shingle=3, max_bits=2)
     copies = _stored(groups.where("component_id <> doc_id").select("doc_id").distinct(), "near-copies")
     return docs.join(copies, "doc_id", "left_anti")
@@ -38,7 +41,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 100 bytes or more that stand earlier in the corpus; every document stays."""
-    cleaned = repeats.repeated_strings(docs, length=100).select(F.col("doc_id").alias("_id"), repeats.readable(F.col("kept")).alias("_text"))
+    send_texts_in_small_batches(spark)
+    cleaned = repeats.repeated_strings(docs, length=100, as_text=True).select(F.col("doc_id").alias("_id"), F.col("kept").alias("_text"))
     rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
     others = docs.groupBy("doc_id").agg(F.any_value(F.struct(F.lit(0).alias("_"), *rest)).alias("_rest"))
     whole = cleaned.join(others, F.col("_id").eqNullSafe(F.col("doc_id")))
@@ -48,12 +52,14 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that contain no item of the benchmark."""
+    send_texts_in_small_batches(spark)
     leaks = decontamination.contained_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return docs.join(_stored(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack all documents' tokens into sequences of 1024."""
+    send_texts_in_small_batches(spark)
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), capacity=1024, end_id=2)
 
 
