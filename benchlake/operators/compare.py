@@ -92,9 +92,10 @@ def run_vs_previous(summaries: DataFrame, warn: float = -5.0, fail: float = -10.
     benchmark only sees run-level rows, never samples or summaries.
     """
     starts = summaries.groupBy("benchmark", "test_id").agg(F.unix_micros(F.min("ts")).alias("start_us"))
+    starts = starts.filter(F.col("start_us").isNotNull())
     w = Window.partitionBy("benchmark").orderBy("start_us").rangeBetween(Window.unboundedPreceding, -1)
     prev = starts.withColumn("p", F.max(F.struct("start_us", "test_id")).over(w)).filter(
-        F.col("start_us").isNotNull() & F.col("p").isNotNull()
+        F.col("p").isNotNull()
     ).select("benchmark", "test_id", F.col("p.test_id").alias("prev_test_id"))
     rows = summaries.filter(F.col("total_iops").isNotNull())
     cur = rows.select("benchmark", "test_id", "mode", "op_size_kib", F.col("total_iops").alias("iops"))

@@ -14,7 +14,7 @@ from benchlake.operators import summaries as S
 from benchlake.plans.context import Archive
 from benchlake.sources import archive, fio
 from benchlake.sources.tables import DataFolder
-from benchlake.workspace import run_folder
+from benchlake.workspace import read_back, run_folder
 
 FIO_SAMPLE_COLUMNS = [
     "test_id", "cell_dir", "host", "thread", "metric", "job", "offset_ms", "value", "direction", "ts",
@@ -162,9 +162,9 @@ def all_summaries(spark: SparkSession, root: str, output: str | None = None) ->
     workspace by default) and read back, so later comparisons start from the stored rows.
     """
     target = output or run_folder(spark, "summaries")
-    Archive(spark, root).summaries.write.mode("errorifexists").partitionBy("benchmark").parquet(target)
-    stored = spark.read.parquet(target)
-    return stored.select(*S.SUMMARY_COLUMNS)
+    summaries = Archive(spark, root).summaries.select(*S.SUMMARY_COLUMNS)
+    summaries.write.mode("errorifexists").partitionBy("benchmark").parquet(target)
+    return read_back(summaries, target)
 
 
 def summaries_of(spark: SparkSession, root: str) -> DataFrame:

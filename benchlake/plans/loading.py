@@ -14,7 +14,7 @@ from benchlake.plans.context import Archive
 from benchlake.plans.cosbench import CosArchive
 from benchlake.sources import REJECT_COLUMNS, cosbench, snapshots, telemetry
 from benchlake.sources.tables import DataFolder
-from benchlake.workspace import reliable_checkpoint, run_folder
+from benchlake.workspace import read_back, reliable_checkpoint, run_folder
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
@@ -111,8 +111,9 @@ def all_rejects(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_rejects(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Collect every reject of all ingests into one stored table, partitioned by dataset."""
     output = output or run_folder(spark, "rejects")
-    all_rejects(spark, root).write.mode("errorifexists").partitionBy("dataset").parquet(output)
-    return spark.read.parquet(output).select(*REJECT_COLUMNS)
+    rejects = all_rejects(spark, root)
+    rejects.write.mode("errorifexists").partitionBy("dataset").parquet(output)
+    return read_back(rejects, output)
 
 
 def _ingest(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:

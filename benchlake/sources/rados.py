@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from benchlake.functions import (
+    DECIMAL_PATTERN,
     RADOS_PHASES,
     drop_last_folder,
     file_name,
@@ -64,7 +65,9 @@ def rados_results(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     is_object = F.coalesce(F.schema_of_variant("v").startswith("OBJECT"), F.lit(False))
     iops_text = F.try_variant_get("v", '$["Average IOPS"]', "string")
-    iops = F.when(iops_text.rlike(r"^-?[0-9]+$"), iops_text.try_cast("long"))
+    iops_type = F.schema_of_variant(F.try_variant_get("v", '$["Average IOPS"]', "variant"))
+    whole = iops_type.isin("BIGINT", "STRING") & iops_text.rlike(r"^-?[0-9]+$")
+    iops = F.when(whole, iops_text.try_cast("long"))
     checked = parsed.select(
         "*",
         F.when(~is_object, "not_json_object")
@@ -106,8 +109,12 @@ def rados_samples(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.min_by(
                 utc_timestamp(marker_text, "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.when(is_marker, F.col("line_no"))
             ).alias("first_marker"),
+            F.min(F.when(is_marker, F.col("line_no"))).alias("marker_line_no"),
         )
     )
+    # Nothing after the totals counts, markers included.
+    dated = F.col("total_line_no").isNull() | (F.col("marker_line_no") < F.col("total_line_no"))
+    facts = facts.withColumn("first_marker", F.when(dated, F.col("first_marker")))
     tokens = F.split(strip_ws(line), r"\s+")
     is_data = (F.size(tokens) == 8) & F.get(tokens, 0).rlike(r"^[0-9]+$")
     data = logs.filter(is_data).select("*", tokens.alias("tok")).join(facts, "path", "left")
@@ -115,7 +122,7 @@ def rados_samples(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     def num(i: int):
         t = F.get(F.col("tok"), i)
-        return F.when(t == "-", F.lit(0.0)).otherwise(t.try_cast("double"))
+        return F.when(t == "-", F.lit(0.0)).when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
     values = [num(i).alias(c) for i, c in enumerate(SAMPLE_COLUMNS, start=1)]
     typed = data.select(

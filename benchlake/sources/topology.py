@@ -36,7 +36,8 @@ DAEMON_ROLES = ("mds", "mon", "osd", "mgr")
 def host_records(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per (run, host key) of every valid ``host_map.json``; plus rejected files.
 
-    A file is valid when it is a JSON object whose every value is an object.
+    A file is valid when it is a JSON object whose every value is an object. Of several valid files
+    in a run the latest counts.
     """
     files = docs_named(docs, "host_map.json").select("test_id", "path", "modified", "content")
     v = F.try_parse_json("content")
@@ -49,7 +50,9 @@ def host_records(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.map_values("_m"), lambda x: F.coalesce(F.schema_of_variant(x).startswith("OBJECT"), F.lit(False))
     )
     valid = F.col("_m").isNotNull() & all_objects & F.col("_raw").isNotNull()
-    good = checked.filter(valid).select(
+    latest = Window.partitionBy("test_id").orderBy(F.desc("modified"), F.desc("path"))
+    newest = checked.filter(valid).withColumn("_n", F.row_number().over(latest)).filter("_n = 1")
+    good = newest.select(
         "test_id", "path", "modified", F.explode("_raw").alias("host", "record")
     )
     rejects = reject_rows(checked.filter(~valid | valid.isNull()), "hosts", "not_a_host_map", raw="content")

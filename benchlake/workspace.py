@@ -38,6 +38,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/benchlake/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def read_back(rows: DataFrame, path: str) -> DataFrame:
+    """Read rows that were stored at ``path`` with the columns and types they had.
+
+    An empty table reads back as one, and a run id such as ``007`` in a folder's name stays text.
+    """
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
