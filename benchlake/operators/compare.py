@@ -88,15 +88,22 @@ def average_delta(comparisons: DataFrame) -> DataFrame:
 def run_vs_previous(summaries: DataFrame, warn: float = -5.0, fail: float = -10.0) -> DataFrame:
     """Each run against the run of the same benchmark that started just before it.
 
-    Run starts are aggregated to one row per (benchmark, run) first, so the window over a
-    benchmark only sees run-level rows, never samples or summaries.
+    Run starts are aggregated to one row per (benchmark, run) first. A run looks for its predecessor
+    among the runs of its day, then in the last run of an earlier day, so no task sees all runs.
     """
     starts = summaries.groupBy("benchmark", "test_id").agg(F.unix_micros(F.min("ts")).alias("start_us"))
     starts = starts.filter(F.col("start_us").isNotNull())
-    w = Window.partitionBy("benchmark").orderBy("start_us").rangeBetween(Window.unboundedPreceding, -1)
-    prev = starts.withColumn("p", F.max(F.struct("start_us", "test_id")).over(w)).filter(
-        F.col("p").isNotNull()
-    ).select("benchmark", "test_id", F.col("p.test_id").alias("prev_test_id"))
+    starts = starts.withColumn("day", F.floor(F.col("start_us") / 86_400_000_000))
+    run = F.struct("start_us", "test_id")
+    same_day = Window.partitionBy("benchmark", "day").orderBy("start_us").rangeBetween(Window.unboundedPreceding, -1)
+    days = starts.groupBy("benchmark", "day").agg(F.max(run).alias("last"))
+    earlier = days.select(
+        "benchmark", "day", F.lag("last").over(Window.partitionBy("benchmark").orderBy("day")).alias("earlier")
+    )
+    prev = starts.withColumn("p", F.max(run).over(same_day)).join(earlier, ["benchmark", "day"])
+    prev = prev.withColumn("p", F.coalesce("p", "earlier")).filter(F.col("p").isNotNull()).select(
+        "benchmark", "test_id", F.col("p.test_id").alias("prev_test_id")
+    )
     rows = summaries.filter(F.col("total_iops").isNotNull())
     cur = rows.select("benchmark", "test_id", "mode", "op_size_kib", F.col("total_iops").alias("iops"))
     old = rows.select(
