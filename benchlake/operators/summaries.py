@@ -183,19 +183,21 @@ def grid_coverage(fio_totals: DataFrame, rados_totals: DataFrame) -> DataFrame:
     )
 
 
-def size_label(kib: float) -> str:
-    """Column label of a block size: KiB with trailing zeros dropped, e.g. 0.5KB, 4KB, 1024KB."""
-    return f"{kib:.3f}".rstrip("0").rstrip(".") + "KB"
+def size_label(kib: float | None) -> str:
+    """Column label of a block size: KiB, exact to the byte, e.g. 0.5KB, 4KB, 1024KB; ``no-size`` for none."""
+    if kib is None:
+        return "no-size"
+    return f"{kib:.10f}".rstrip("0").rstrip(".") + "KB"
 
 
 def pivot_by_size(summaries: DataFrame, sizes: list[float] | None = None) -> DataFrame:
     """Wide report: per run, benchmark and mode, IOPS as ``<size>KB`` and CV as ``std-dev-<size>``."""
-    label = F.concat(F.regexp_replace(F.format_number("op_size_kib", 3), r"\.?0+$|,", ""), F.lit("KB"))
-    rows = summaries.filter(F.col("op_size_kib").isNotNull()).select(
-        "test_id", "benchmark", "mode", label.alias("size"), "total_iops", "cv_pct"
+    label = F.concat(F.regexp_replace(F.format_number("op_size_kib", 10), r"\.?0+$|,", ""), F.lit("KB"))
+    rows = summaries.select(
+        "test_id", "benchmark", "mode", F.coalesce(label, F.lit("no-size")).alias("size"), "total_iops", "cv_pct"
     )
     grouped = rows.groupBy("test_id", "benchmark", "mode")
-    values = None if sizes is None else [size_label(s) for s in sorted(sizes)]
+    values = None if sizes is None else [size_label(s) for s in sorted(sizes, key=lambda s: (s is None, s))]
     wide = grouped.pivot("size", values).agg(F.first("total_iops").alias("iops"), F.first("cv_pct").alias("cv"))
     renamed = []
     for c in wide.columns:
