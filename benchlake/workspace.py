@@ -46,6 +46,23 @@ def read_back(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def stored_table(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as a table in a new shared folder, so that several later steps compute it only once."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return read_back(df, path)
+
+
+def set_rejects_aside(parts: tuple[DataFrame, DataFrame], job: str, output: str | None = None) -> DataFrame:
+    """Store the second part of a reader's ``(rows, rejects)`` and return the first.
+
+    Rejects go to ``output``, a folder that must not exist yet, or to a new shared folder of the job.
+    """
+    rows, rejects = parts
+    rejects.write.mode("errorifexists").parquet(output or run_folder(rejects.sparkSession, f"{job}_rejects"))
+    return rows
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
