@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benchlake.functions import split_csv
-from benchlake.sources.telemetry import parsed_samples, telemetry_files
+from benchlake.sources import Hold, as_parsed
+from benchlake.sources.telemetry import headless_files, parsed_samples, telemetry_files
 
 # Daemon labels checked in this order; a later match wins over an earlier one.
 DAEMON_COMMANDS = ("ceph-mon", "ceph-osd", "ceph-mgr", "ceph-mds", "ceph-rgw")
@@ -83,10 +84,12 @@ def process_columns(files: DataFrame, hosts: DataFrame, host_services: DataFrame
     )
 
 
-def process_cpu(lines: DataFrame, hosts: DataFrame, host_services: DataFrame) -> tuple[DataFrame, DataFrame]:
+def process_cpu(
+    lines: DataFrame, hosts: DataFrame, host_services: DataFrame, hold: Hold = as_parsed
+) -> tuple[DataFrame, DataFrame]:
     """Per-process CPU from pidstat files, labelled by daemon, matched to daemon ids, normalised."""
     files = telemetry_files(lines).filter(F.col("tool") == "pidstat")
-    samples, rejects = parsed_samples(files)
+    samples, rejects = parsed_samples(files, hold)
     columns = process_columns(files, hosts, host_services)
     joined = samples.drop("host", "metric_file").join(columns, "path")
     cells = joined.select(
@@ -112,7 +115,7 @@ def process_cpu(lines: DataFrame, hosts: DataFrame, host_services: DataFrame) ->
         F.col("c.service_id").alias("service_id"),
         F.when(F.col("divisor").isNotNull(), F.col("raw") / F.col("divisor")).otherwise(F.col("raw")).alias("value"),
     )
-    return out, rejects
+    return out, rejects.unionByName(headless_files(samples, files))
 
 
 def telemetry_cell_stats(metrics: DataFrame) -> DataFrame:

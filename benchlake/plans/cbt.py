@@ -2,7 +2,8 @@
 
 Every function takes a SparkSession and a data folder and returns a DataFrame; parameters have
 defaults so each job can run over a whole folder. Jobs that store a result write it under the
-shared folder of :mod:`benchlake.workspace` and return the stored table.
+shared folder of :mod:`benchlake.workspace` and return the stored table. Readers with ``rejects_to``
+store what they could not read there, or in a new shared folder.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from benchlake.operators import summaries as S
 from benchlake.plans.context import Archive
 from benchlake.sources import archive, fio
 from benchlake.sources.tables import DataFolder
-from benchlake.workspace import read_back, run_folder
+from benchlake.workspace import read_back, run_folder, set_rejects_aside
 
 FIO_SAMPLE_COLUMNS = [
     "test_id", "cell_dir", "host", "thread", "metric", "job", "offset_ms", "value", "direction", "ts",
@@ -29,14 +30,14 @@ def archive_manifest(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def suite_configs(spark: SparkSession, root: str) -> DataFrame:
+def suite_configs(spark: SparkSession, root: str, rejects_to: str | None = None) -> DataFrame:
     """One record per run from its suite configuration file."""
-    return Archive(spark, root).suites
+    return set_rejects_aside(Archive(spark, root).suites_and_rejects, "suite_configs", rejects_to)
 
 
-def cell_configs(spark: SparkSession, root: str) -> DataFrame:
+def cell_configs(spark: SparkSession, root: str, rejects_to: str | None = None) -> DataFrame:
     """Typed settings of every cell directory."""
-    return Archive(spark, root).cells
+    return set_rejects_aside(Archive(spark, root).cells_and_rejects, "cell_configs", rejects_to)
 
 
 def routed_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -44,9 +45,9 @@ def routed_cells(spark: SparkSession, root: str) -> DataFrame:
     return Archive(spark, root).routed
 
 
-def fio_jobs(spark: SparkSession, root: str) -> DataFrame:
+def fio_jobs(spark: SparkSession, root: str, rejects_to: str | None = None) -> DataFrame:
     """One row per job of every usable fio report."""
-    return Archive(spark, root).fio_jobs
+    return set_rejects_aside(Archive(spark, root).fio_jobs_and_rejects, "fio_jobs", rejects_to)
 
 
 def invalid_fio_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -54,9 +55,10 @@ def invalid_fio_reports(spark: SparkSession, root: str) -> DataFrame:
     return fio.invalid_fio_reports(Archive(spark, root).fio_reports)
 
 
-def fio_samples(spark: SparkSession, root: str) -> DataFrame:
+def fio_samples(spark: SparkSession, root: str, rejects_to: str | None = None) -> DataFrame:
     """Timestamped IOPS and latency samples of fio logs."""
-    return Archive(spark, root).fio_samples.select(*FIO_SAMPLE_COLUMNS)
+    samples = Archive(spark, root, parse_once=True).fio_samples_and_rejects
+    return set_rejects_aside(samples, "fio_samples", rejects_to).select(*FIO_SAMPLE_COLUMNS)
 
 
 def fio_orphan_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -106,14 +108,14 @@ def fio_summary(spark: SparkSession, root: str) -> DataFrame:
     return Archive(spark, root).fio_summary.select(*S.SUMMARY_COLUMNS)
 
 
-def rados_results(spark: SparkSession, root: str) -> DataFrame:
+def rados_results(spark: SparkSession, root: str, rejects_to: str | None = None) -> DataFrame:
     """rados bench JSON results with integer average IOPS."""
-    return Archive(spark, root).rados_results
+    return set_rejects_aside(Archive(spark, root).rados_results_and_rejects, "rados_results", rejects_to)
 
 
-def rados_samples(spark: SparkSession, root: str) -> DataFrame:
+def rados_samples(spark: SparkSession, root: str, rejects_to: str | None = None) -> DataFrame:
     """Per-second rados bench samples with wall-clock time."""
-    return Archive(spark, root).rados_samples
+    return set_rejects_aside(Archive(spark, root, parse_once=True).rados_samples_and_rejects, "rados_samples", rejects_to)
 
 
 def rados_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -189,7 +191,7 @@ def iops_by_size_report(spark: SparkSession, root: str) -> DataFrame:
     """Wide report: per run and mode, IOPS and CV with one column per block size."""
     summaries = Archive(spark, root).summaries
     # One value per block size in use (a handful); listing them orders the columns by size.
-    sizes = [r[0] for r in summaries.select("op_size_kib").distinct().dropna().collect()]
+    sizes = [r[0] for r in summaries.select("op_size_kib").distinct().collect()]
     return S.pivot_by_size(summaries, sizes)
 
 

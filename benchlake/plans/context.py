@@ -8,20 +8,26 @@ DataFrame, so Catalyst sees one plan per job and prunes what that job does not u
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from benchlake.operators import summaries as S
-from benchlake.sources import configs, fio, rados, topology
+from benchlake.operators.telemetry import process_cpu
+from benchlake.sources import as_parsed, configs, fio, rados, snapshots, telemetry, topology
 from benchlake.sources.tables import DataFolder
-from benchlake.workspace import reliable_checkpoint
+from benchlake.workspace import reliable_checkpoint, stored_table
 
 
 class Archive:
-    """Typed views over the raw tables of one data folder."""
+    """Typed views over the raw tables of one data folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Jobs that store rejects pass ``parse_once``: log lines are then parsed into a stored table, from
+    which both the records and the rejects are read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, parse_once: bool = False):
+        self.hold = partial(stored_table, job="parsed") if parse_once else as_parsed
         self.spark = spark
         self.root = root
         self.raw = DataFolder(spark, root)
@@ -73,7 +79,7 @@ class Archive:
 
     @cached_property
     def fio_samples_and_rejects(self) -> tuple[DataFrame, DataFrame]:
-        return fio.fio_samples(self.raw.fio_log_lines, self.fio_reports)
+        return fio.fio_samples(self.raw.fio_log_lines, self.fio_reports, hold=self.hold)
 
     @property
     def fio_samples(self) -> DataFrame:
@@ -89,7 +95,7 @@ class Archive:
 
     @cached_property
     def rados_samples_and_rejects(self) -> tuple[DataFrame, DataFrame]:
-        return rados.rados_samples(self.raw.rados_log_lines)
+        return rados.rados_samples(self.raw.rados_log_lines, self.hold)
 
     @property
     def rados_samples(self) -> DataFrame:
@@ -131,3 +137,15 @@ class Archive:
     @cached_property
     def host_services(self) -> DataFrame:
         return topology.host_services(self.host_records_and_rejects[0])
+
+    @cached_property
+    def telemetry_and_rejects(self) -> tuple[DataFrame, DataFrame]:
+        return telemetry.telemetry_metrics(self.raw.telemetry_lines, hold=self.hold)
+
+    @cached_property
+    def process_cpu_and_rejects(self) -> tuple[DataFrame, DataFrame]:
+        return process_cpu(self.raw.telemetry_lines, self.hosts, self.host_services, self.hold)
+
+    @cached_property
+    def perf_counters_and_rejects(self) -> tuple[DataFrame, DataFrame]:
+        return snapshots.perf_dump_counters(self.raw.perf_snapshots, self.hold)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from benchlake.operators import loading as L
 from benchlake.operators.envelope import all_documents as wrap_all
-from benchlake.operators.telemetry import process_cpu as process_cpu_op
+from benchlake.operators.envelope import with_context
 from benchlake.plans.context import Archive
 from benchlake.plans.cosbench import CosArchive
-from benchlake.sources import REJECT_COLUMNS, cosbench, snapshots, telemetry
+from benchlake.sources import REJECT_COLUMNS, snapshots, topology
 from benchlake.sources.tables import DataFolder
 from benchlake.workspace import read_back, reliable_checkpoint, run_folder
 
@@ -55,21 +55,35 @@ def export_bulk_ndjson(spark: SparkSession, root: str, output: str | None = None
 
 
 def cbt_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Every record kind of block and object benchmark archives, by dataset name."""
+    """Every record kind of block and object benchmark archives, by dataset name.
+
+    Results, samples and telemetry carry the settings of their cell and the roles of their host.
+    """
     a = Archive(spark, root)
-    cpu = process_cpu_op(a.raw.telemetry_lines, a.hosts, a.host_services)[0]
-    return {
-        "suite_config": a.suites,
+    measured = {
         "fio_jobs": a.fio_jobs,
         "fio_samples": a.fio_samples.drop("path"),
         "rados_results": a.rados_results,
         "rados_samples": a.rados_samples,
-        "tool_metrics": telemetry.telemetry_metrics(a.raw.telemetry_lines)[0],
-        "process_cpu": cpu,
+        "tool_metrics": a.telemetry_and_rejects[0],
+        "process_cpu": a.process_cpu_and_rejects[0],
+    }
+    undated = {
+        "hosts": a.hosts,
+        "host_services": a.host_services,
+        "host_cpu_facts": topology.host_cpu_facts(a.raw.host_captures),
+        "host_interfaces": topology.host_interfaces(a.raw.host_captures),
+    }
+    space = snapshots.space_stability(snapshots.space_samples(a.docs)[0], a.docs)
+    return {
+        "suite_config": a.suites,
+        "cell_settings": a.cells.withColumnRenamed("modified", "ts"),
+        **{name: with_context(df, a.cells, a.hosts) for name, df in measured.items()},
         "summaries": a.summaries,
-        "hosts": a.hosts.withColumn("ts", F.lit(None).cast("timestamp")),
-        "host_services": a.host_services.withColumn("ts", F.lit(None).cast("timestamp")),
-        "perf_dumps": snapshots.perf_dump_counters(a.raw.perf_snapshots)[0],
+        **{name: df.withColumn("ts", F.lit(None).cast("timestamp")) for name, df in undated.items()},
+        "perf_dumps": a.perf_counters_and_rejects[0],
+        "health": snapshots.health_verdicts(a.raw.health_snapshots),
+        "space_stability": space.withColumnRenamed("measured_at", "ts"),
     }
 
 
@@ -96,13 +110,13 @@ def all_rejects(spark: SparkSession, root: str) -> DataFrame:
         a.rados_results_and_rejects[1],
         a.rados_samples_and_rejects[1],
         a.host_records_and_rejects[1],
-        telemetry.telemetry_metrics(a.raw.telemetry_lines)[1],
-        process_cpu_op(a.raw.telemetry_lines, a.hosts, a.host_services)[1],
-        snapshots.perf_dump_counters(a.raw.perf_snapshots)[1],
+        a.telemetry_and_rejects[1],
+        a.process_cpu_and_rejects[1],
+        a.perf_counters_and_rejects[1],
         snapshots.space_samples(a.docs)[1],
         c.run_rejects,
         c.def_rejects,
-        c.metric_rejects,
+        c.metrics_and_rejects[1],
     ]
     bad_records = L.reject_records(_records(spark, root))
     return reduce(DataFrame.unionByName, [p.select(*REJECT_COLUMNS) for p in parts + [bad_records]])

@@ -23,7 +23,7 @@ from benchlake.functions import (
     strip_ws,
     to_kib,
 )
-from benchlake.sources import reject_rows
+from benchlake.sources import Hold, as_parsed, reject_rows
 from benchlake.sources.archive import FIO_LOG_NAME
 
 TRANSPORT_ERROR = "Cannot send after transport endpoint shutdown"
@@ -170,7 +170,9 @@ def _log_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def fio_samples(lines: DataFrame, reports: DataFrame, metrics=LOG_METRICS) -> tuple[DataFrame, DataFrame]:
+def fio_samples(
+    lines: DataFrame, reports: DataFrame, metrics=LOG_METRICS, hold: Hold = as_parsed
+) -> tuple[DataFrame, DataFrame]:
     """Timestamped samples of fio logs of the given metrics, plus rejected lines and orphan logs.
 
     ``ts`` = report start (``timestamp_ms`` - runtime) + the line's offset. The result keeps
@@ -184,9 +186,9 @@ def fio_samples(lines: DataFrame, reports: DataFrame, metrics=LOG_METRICS) -> tu
         (F.col("timestamp_ms") - F.col("runtime_s").cast("long") * 1000).alias("start_ms"),
         F.lit(True).alias("_paired"),
     )
-    joined = logs.join(starts, "report_path", "left")
     paired = F.coalesce(F.col("_paired"), F.lit(False))
     parsed_ok = F.col("offset_ms").isNotNull() & F.col("value").isNotNull() & F.col("direction").isNotNull()
+    joined = hold(logs.join(starts, "report_path", "left").withColumn("line", F.when(~parsed_ok, F.col("line"))))
     samples = joined.filter(paired & parsed_ok).select(
         "test_id",
         "path",

@@ -22,7 +22,7 @@ from benchlake.functions import (
     strip_ws,
     utc_timestamp,
 )
-from benchlake.sources import reject_rows
+from benchlake.sources import Hold, as_parsed, reject_rows
 
 RESULT_NAME = r"^json_output\.([0-9]+)\.(.+)$"
 LOG_NAME = r"^output\.([0-9]+)\.(.+)$"
@@ -90,7 +90,7 @@ def rados_results(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, rejects
 
 
-def rados_samples(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def rados_samples(lines: DataFrame, hold: Hold = as_parsed) -> tuple[DataFrame, DataFrame]:
     """Per-second samples of rados bench console logs with wall-clock time.
 
     Per-log facts (first ``Total time run:`` line, first marker) are aggregated from the few
@@ -140,7 +140,7 @@ def rados_samples(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     bad_token = F.exists(F.array(*[F.col(c).isNull() for c in SAMPLE_COLUMNS]), lambda x: x)
     reason = F.when(F.col("first_marker").isNull(), "no_marker").when(bad_token, "bad_token")
-    typed = typed.withColumn("reason", reason)
+    typed = hold(typed.withColumn("reason", reason).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
     start = shift_seconds("first_marker", -float(MARKER_OFFSET_S))
     good = typed.filter(F.col("reason").isNull()).select(
         "test_id",

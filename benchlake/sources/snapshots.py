@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from benchlake.functions.json_tree import json_numeric_leaves
-from benchlake.sources import reject_rows
+from benchlake.sources import Hold, as_parsed, reject_rows
 from benchlake.sources.archive import docs_named
 
 # Each saved file holds polls of several OSDs; ``data`` stays JSON text for the counter walk.
@@ -27,12 +27,14 @@ def flatten_counters(polls: DataFrame) -> DataFrame:
     return leaves.select("test_id", "ts", "host", "osd_id", F.col("leaf.counter").alias("counter"), F.col("leaf.value").alias("value"))
 
 
-def perf_dump_rows(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+def perf_dump_rows(snapshots: DataFrame, hold: Hold = as_parsed) -> tuple[DataFrame, DataFrame]:
     """One row per polled OSD of every snapshot file; plus files that are not such an array."""
     files = snapshots.distinct()
     parsed = files.select("path", "test_id", "content", F.from_json("content", SNAPSHOT_SCHEMA).alias("a"))
     is_array = F.coalesce(F.schema_of_variant(F.try_parse_json("content")).startswith("ARRAY"), F.lit(False))
-    bad = ~is_array | F.col("a").isNull()
+    parsed = parsed.withColumn("bad", ~is_array | F.col("a").isNull())
+    parsed = hold(parsed.withColumn("content", F.when(F.col("bad"), F.col("content"))))
+    bad = F.col("bad")
     polls = parsed.filter(~bad).select("path", "test_id", F.explode("a").alias("e")).select(
         "path",
         "test_id",
@@ -45,9 +47,9 @@ def perf_dump_rows(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     return polls, rejects
 
 
-def perf_dump_counters(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+def perf_dump_counters(snapshots: DataFrame, hold: Hold = as_parsed) -> tuple[DataFrame, DataFrame]:
     """One row per snapshot and numeric counter; no rates are derived."""
-    polls, bad_files = perf_dump_rows(snapshots)
+    polls, bad_files = perf_dump_rows(snapshots, hold)
     return flatten_counters(polls), bad_files
 
 

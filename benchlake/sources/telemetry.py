@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benchlake.functions import decimal_or_null, split_csv
-from benchlake.sources import reject_rows
+from benchlake.sources import Hold, as_parsed, reject_rows
 
 TELEMETRY_PATH = r"^([^/]+)/(?:(.*)/)?tools-default/([^/]+)/([^/]+)/([^/]+)/([^/]+)\.csv$"
 
@@ -45,7 +45,7 @@ def headers(files: DataFrame) -> DataFrame:
     return files.filter(F.col("line_no") == 0).select("path", split_csv("line", quoted=True).alias("header"))
 
 
-def parsed_samples(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parsed_samples(files: DataFrame, hold: Hold = as_parsed) -> tuple[DataFrame, DataFrame]:
     """Sample lines with their timestamp and the leading run of numeric cells; plus rejects.
 
     The first cell that is not a decimal number drops itself and every cell to its right, and
@@ -57,27 +57,34 @@ def parsed_samples(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     values = F.transform(F.slice(F.col("cells"), 2, F.greatest(F.size("cells") - 1, F.lit(0))), decimal_or_null)
     first_bad = F.array_position(F.transform(values, lambda v: v.isNull()), True)
     kept = F.when(first_bad == 0, values).otherwise(F.slice(values, 1, (first_bad - 1).cast("int")))
+    reason = F.when(ts_ms.isNull(), "bad_timestamp").when(first_bad > 0, "bad_cell")
     out = data.select(
         "test_id",
         "path",
         "line_no",
-        "line",
+        F.when(reason.isNotNull(), F.col("line")).alias("line"),
         "cell_dir",
         "host",
         "tool",
         "metric_file",
         ts_ms.alias("ts_ms"),
         kept.alias("values"),
-        (first_bad > 0).alias("_bad_cell"),
+        reason.alias("reason"),
     )
-    reason = F.when(F.col("ts_ms").isNull(), "bad_timestamp").when(F.col("_bad_cell"), "bad_cell")
+    out = hold(out)
     rejects = reject_rows(
-        out.filter(reason.isNotNull()), "telemetry", reason, raw="line", line_no="line_no"
+        out.filter(F.col("reason").isNotNull()), "telemetry", F.col("reason"), raw="line", line_no="line_no"
     )
     good = out.filter(F.col("ts_ms").isNotNull())
     return good, rejects
 
 
+def headless_files(samples: DataFrame, files: DataFrame) -> DataFrame:
+    """One reject per file that has samples but no header to name their columns."""
+    lost = samples.join(headers(files).select("path"), "path", "left_anti").groupBy("test_id", "path").count()
+    return reject_rows(lost, "telemetry", "no_header", raw=F.concat("count", F.lit(" sample lines")))
+
+
 def direction_of(header: Column) -> Column:
     expr = None
     for suffix, label in DIRECTION_SUFFIXES:
@@ -102,14 +109,14 @@ def column_labels(header: DataFrame) -> DataFrame:
     return header.select("path", labels.alias("labels"))
 
 
-def telemetry_metrics(lines: DataFrame, exclude_tools=("pidstat",)) -> tuple[DataFrame, DataFrame]:
+def telemetry_metrics(lines: DataFrame, exclude_tools=("pidstat",), hold: Hold = as_parsed) -> tuple[DataFrame, DataFrame]:
     """One row per sample timestamp and numeric column of every telemetry file but pidstat's.
 
     Sample lines are joined to one small row per file (its column labels) by path; AQE
     broadcasts that side when its measured size allows and splits a skewed file otherwise.
     """
     files = telemetry_files(lines).filter(~F.col("tool").isin(*exclude_tools))
-    samples, rejects = parsed_samples(files)
+    samples, rejects = parsed_samples(files, hold)
     joined = samples.join(column_labels(headers(files)), "path")
     cells = joined.select(
         "test_id",
@@ -133,4 +140,4 @@ def telemetry_metrics(lines: DataFrame, exclude_tools=("pidstat",)) -> tuple[Dat
         label["direction"].alias("direction"),
         F.col("value").cast("double"),
     )
-    return metrics, rejects
+    return metrics, rejects.unionByName(headless_files(samples, files))

@@ -53,8 +53,8 @@ def test_every_telemetry_line_is_kept_or_rejected(spark, odd_dir):
     files = telemetry_source.telemetry_files(lines)
     data_lines = files.filter(F.col("line_no") > 0)
     good, rejects = telemetry_source.parsed_samples(files)
-    whole = good.filter(~F.col("_bad_cell")).count()
-    partial = good.filter(F.col("_bad_cell")).count()
+    whole = good.filter(F.col("reason").isNull()).count()
+    partial = good.filter(F.col("reason") == "bad_cell").count()
     rejected = rejects.groupBy("reason").count().collect()
     counts = {r.reason: r["count"] for r in rejected}
     assert counts.get("bad_cell", 0) == partial
