@@ -8,6 +8,9 @@ earliest of them stays; in all others' places it is a repeat.
 
 Stretches with the same bytes, such as those of copied documents, are reduced to the earliest before they
 are sent and again in the shard; documents know by themselves that all others of that anchor are repeats.
+
+An anchor in a very common line has too many different stretches for one shard. Those stretches are cut into
+single strings instead, and the earliest of each is found by an aggregation that no task holds whole.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from benchlake.workspace import reliable_checkpoint
 
 ANCHOR = 20  # bytes
 SHARD_STRETCHES = 20_000
+COMMON = 20_000  # stretches of one anchor that a shard takes at most
 BLOCK = 2 << 20
 BETWEEN = b"\xff"  # in no UTF-8 text
 NO_ID = 2**63 - 1
@@ -86,9 +90,8 @@ def _in_row(anchor: np.ndarray, row: np.ndarray) -> np.ndarray:
     return mixed(anchor + row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def _marked(data: np.ndarray, offsets: np.ndarray, length: int, marks: pa.ListArray, hashed: SpanHasher) -> _Stretches:
+def _marked(s: _Stretches, marks: pa.ListArray) -> _Stretches:
     """Those stretches whose anchor is among the marks of their row."""
-    s = _stretches(data, offsets, length, _short_strings(hashed))
     sizes = marks.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
     known = np.unique(_in_row(marks.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(sizes)), sizes)))
     if not len(known) or not len(s.anchor):
@@ -98,6 +101,13 @@ def _marked(data: np.ndarray, offsets: np.ndarray, length: int, marks: pa.ListAr
     return _Stretches(s.anchor[kept], s.start[kept], s.stop[kept], s.row[kept])
 
 
+def _single(s: _Stretches) -> _Stretches:
+    """Each place of the stretches as a stretch of its own."""
+    sizes = s.stop - s.start
+    start = np.repeat(s.start - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    return _Stretches(np.repeat(s.anchor, sizes), start, start + 1, np.repeat(s.row, sizes))
+
+
 def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     total = np.cumsum(sizes)
     return data[np.repeat(starts - total + sizes, sizes) + np.arange(total[-1] if len(total) else 0)]
@@ -164,10 +174,11 @@ def repeated_strings(docs: DataFrame, length: int = 100, as_text: bool = False,
                 each = np.append(np.arange(len(s.row)), _repeats_inside(s, short, length))
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(s.row[each] + row)), pa.array(s.anchor[each].view(np.int64))], names=["key", "anchor"])
 
-    of_anchor = Window.partitionBy("anchor").orderBy("key")
-    found = texts.mapInArrow(anchors, "key long, anchor long").select("key", "anchor", F.lag("key").over(of_anchor).alias("_a"), F.lead("key").over(of_anchor).alias("_b"))
-    marks = reliable_checkpoint(found.where("_a is not null or _b is not null").groupBy("key").agg(F.collect_set("anchor").alias("marks")))
-    shards = max(1, (marks.agg(F.sum(F.size("marks"))).first()[0] or 0) // SHARD_STRETCHES)
+    found = texts.mapInArrow(anchors, "key long, anchor long").withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
+    sets = [F.collect_set(F.when(c, F.col("anchor"))) for c in (F.col("n") <= COMMON, F.col("n") > COMMON)]
+    marks = reliable_checkpoint(found.groupBy("key").agg(sets[0].alias("marks"), sets[1].alias("common")))
+    in_shards, in_common = (n or 0 for n in marks.agg(F.sum(F.size("marks")), F.sum(F.size("common"))).first())
+    shards = max(1, in_shards // SHARD_STRETCHES)
     marked = texts.join(marks, "key", "left")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +187,7 @@ def repeated_strings(docs: DataFrame, length: int = 100, as_text: bool = False,
             keys = batch.column(0).to_numpy()
             for row, data, offsets in text_blocks(batch.column(1), BLOCK):
                 hashed = SpanHasher(data)
-                s = _marked(data, offsets, length, batch.column(2).slice(row, len(offsets) - 1), hashed)
+                s = _marked(_stretches(data, offsets, length, _short_strings(hashed)), batch.column(2).slice(row, len(offsets) - 1))
                 key, start, size = keys[s.row + row], s.start - offsets[s.row], s.stop - s.start + length - 1
                 hashes = hashed(s.start, s.start + size)
                 one = _earliest(hashes, key, start)
@@ -190,6 +201,16 @@ def repeated_strings(docs: DataFrame, length: int = 100, as_text: bool = False,
                     blobs.append(packed.compress(np.int64(len(k)).tobytes() + b"".join(p.tobytes() for p in parts)))
                 yield pa.RecordBatch.from_arrays([pa.array(shard[edges[:-1]]), pa.array(blobs, pa.binary())], names=["shard", "stretches"])
 
+    def send_single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(0).to_numpy()
+            for row, data, offsets in text_blocks(batch.column(1), BLOCK):
+                hashed = SpanHasher(data)
+                s = _single(_marked(_stretches(data, offsets, length, _short_strings(hashed)), batch.column(3).slice(row, len(offsets) - 1)))
+                key, start, hashes = keys[s.row + row], s.start - offsets[s.row], hashed(s.start, s.start + length)
+                one = _earliest(hashes, key, start)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[one].view(np.int64)), pa.array(key[one]), pa.array(start[one])], names=["hash", "key", "start"])
+
     def compare(table: pa.Table) -> pa.Table:
         unpacked, columns = zstandard.ZstdDecompressor(), [[], [], [], [], []]
         for blob in table.column("stretches"):
@@ -209,24 +230,30 @@ def repeated_strings(docs: DataFrame, length: int = 100, as_text: bool = False,
         edges = np.cumsum([0, *map(len, runs)]).astype(np.int32)
         return pa.table([pa.array(keys), pa.array(starts), pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate(runs) if runs else np.zeros(0, np.int64)))], ["key", "start", "runs"])
 
-    sent = marked.where("marks is not null").mapInArrow(send, "shard long, stretches binary")
+    sent = marked.where("size(marks) > 0").mapInArrow(send, "shard long, stretches binary")
     firsts = sent.groupBy("shard").applyInArrow(compare, "key long, start long, runs array<long>")
+    if in_common:
+        single = marked.where("size(common) > 0").mapInArrow(send_single, "hash long, key long, start long")
+        single = single.groupBy("hash").agg(F.min(F.struct("key", "start")).alias("first"))
+        firsts = firsts.unionByName(single.select("first.*", F.array().cast("array<long>").alias("runs")))
     firsts = firsts.groupBy("key").agg(F.collect_list(F.struct("start", "runs")).alias("firsts"))
 
     @F.arrow_udf(f"struct<n_bytes: long, spans: array<struct<start: long, length: long>>, kept: {'string' if as_text else 'binary'}>")
-    def remove(texts: pa.Array, marks: pa.Array, firsts: pa.Array) -> pa.Array:
+    def remove(texts: pa.Array, marks: pa.Array, common: pa.Array, firsts: pa.Array) -> pa.Array:
         parts = []
         for row, data, offsets in text_blocks(texts, BLOCK):
-            s = _marked(data, offsets, length, marks.slice(row, len(offsets) - 1), SpanHasher(data))
+            s = _stretches(data, offsets, length, _short_strings(SpanHasher(data)))
+            parts_of = _marked(s, marks.slice(row, len(offsets) - 1)), _single(_marked(s, common.slice(row, len(offsets) - 1)))
+            starts, stops = (np.concatenate([getattr(p, side) for p in parts_of]) for side in ("start", "stop"))
             own = firsts.slice(row, len(offsets) - 1)
             counts = own.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             own = own.flatten()
             begins = own.field("start").to_numpy() + np.repeat(offsets[:-1], counts)
             runs, sizes = own.field("runs").flatten().to_numpy(), own.field("runs").value_lengths().to_numpy()
             # Stretches that aren't the earliest with their bytes are repeats from end to end.
-            later = ~np.isin(s.start, begins)
+            later = ~np.isin(starts, begins)
             low, high = (runs[k::2] + np.repeat(begins, sizes // 2) for k in (0, 1))
-            low, high = np.concatenate([s.start[later], low]), np.concatenate([s.stop[later], high + 1]) + length - 1
+            low, high = np.concatenate([starts[later], low]), np.concatenate([stops[later], high + 1]) + length - 1
             cover = np.cumsum(np.bincount(low, minlength=len(data) + 1) - np.bincount(high, minlength=len(data) + 1))[: len(data)] > 0
             edge = np.diff(cover, prepend=False) & cover
             edge[offsets[:-1][offsets[:-1] < len(data)]] |= cover[offsets[:-1][offsets[:-1] < len(data)]]
@@ -241,6 +268,6 @@ def repeated_strings(docs: DataFrame, length: int = 100, as_text: bool = False,
             parts.append(pa.StructArray.from_arrays([pa.array(np.diff(offsets)), pa.ListArray.from_arrays(pa.array(np.searchsorted(from_, offsets).astype(np.int32)), spans), kept], ["n_bytes", "spans", "kept"]))
         return pa.concat_arrays(parts)
 
-    cleaned = marked.join(firsts, "key", "left").select("key", remove.asNondeterministic()("text", "marks", "firsts").alias("r"))
+    cleaned = marked.join(firsts, "key", "left").select("key", remove.asNondeterministic()("text", "marks", "common", "firsts").alias("r"))
     return cleaned.select(F.when(F.col("key") != NO_ID, F.col("key")).alias(id_col), "r.*")
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +54,8 @@ def test_suffix_array_and_common_prefixes_match_sorting():
             assert shared[at] == len(os.path.commonprefix([text[before:], text[at:]]))
 
 
-def test_repeated_strings_match_a_set_of_all_strings(docs, texts, empty):
+def without_repeats(texts: list[str | None]) -> dict[int, bytes]:
+    """What is left of each text, by a set of all strings of 100 bytes."""
     seen, expected = set(), {}
     for i, text in enumerate(texts):
         raw = (text or "").encode()
@@ -63,12 +65,32 @@ def test_repeated_strings_match_a_set_of_all_strings(docs, texts, empty):
                 gone[k : k + 100] = True
             seen.add(raw[k : k + 100])
         expected[i] = bytes(b for b, g in zip(raw, gone) if not g)
+    return expected
+
+
+def test_repeated_strings_match_a_set_of_all_strings(docs, texts, empty):
+    expected = without_repeats(texts)
     got = {r.doc_id: bytes(r.kept) for r in repeats.repeated_strings(docs).collect()}
     assert got == expected
     assert sum(map(len, expected.values())) < sum(len((t or "").encode()) for t in texts)
     assert repeats.repeated_strings(empty).count() == 0
 
 
+def test_shards_take_no_anchor_of_a_very_common_line(spark, monkeypatch):
+    """Made-up pages with one footer, some also with a longer passage in common."""
+    rng = random.Random(8)
+    footer, passage = " All rights to these leaves are reserved by the forest. ", " ".join(rng.choice(WORDS) for _ in range(25))
+    pages = [" ".join(rng.choice(WORDS) + str(rng.randrange(999)) for _ in range(30)) for _ in range(60)]
+    pages = [p[:100] + footer + (passage if k % 3 else "") + p[100:] for k, p in enumerate(pages)]
+    stored = []
+    monkeypatch.setattr(repeats, "COMMON", 20, raising=False)
+    monkeypatch.setattr(repeats, "reliable_checkpoint", lambda df, store=repeats.reliable_checkpoint: stored.append(store(df)) or stored[-1])
+    got = repeats.repeated_strings(spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string").repartition(5))
+    assert {r.doc_id: bytes(r.kept) for r in got.collect()} == without_repeats(pages)
+    in_shards = Counter(anchor for row in stored[0].collect() for anchor in row.marks)
+    assert max(in_shards.values(), default=0) <= 20
+
+
 def test_simhash_groups_match_all_pairs(docs, texts, empty):
     prints = []
     for text in texts:
