@@ -113,15 +113,25 @@ def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return data[np.repeat(starts - total + sizes, sizes) + np.arange(total[-1] if len(total) else 0)]
 
 
-def _earliest(hashes: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def _documents(ids: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Rank of each row's document: by id, then by key."""
+    order = np.lexsort((keys, ids))
+    new = np.zeros(len(order), np.int64)
+    new[1:] = (ids[order[1:]] != ids[order[:-1]]) | (keys[order[1:]] != keys[order[:-1]])
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.cumsum(new)
+    return rank
+
+
+def _earliest(hashes: np.ndarray, documents: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The earliest of each group of equal hashes."""
-    order = np.lexsort((starts, keys, hashes))
+    order = np.lexsort((starts, documents, hashes))
     new = np.ones(len(order), bool)
     new[1:] = hashes[order[1:]] != hashes[order[:-1]]
     return order[new]
 
 
-def _repeats_in_shard(hashes: np.ndarray, keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray, data: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
+def _repeats_in_shard(documents: np.ndarray, starts: np.ndarray, sizes: np.ndarray, data: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each stretch, the places at which a string starts that also starts earlier."""
     begins = np.cumsum(sizes + 1) - sizes - 1
     text = np.full(int((sizes + 1).sum()), BETWEEN[0], np.uint8)
@@ -131,8 +141,7 @@ def _repeats_in_shard(hashes: np.ndarray, keys: np.ndarray, starts: np.ndarray,
     stretch = np.repeat(np.arange(len(sizes)), sizes + 1)
     at = np.arange(len(text)) - begins[stretch]
     # Rank of each place in the corpus: by document, then by start.
-    document = np.unique(keys, return_inverse=True)[1].astype(np.int64)
-    rank = (document[stretch] << 40) + starts[stretch] + at
+    rank = (documents[stretch] << 40) + starts[stretch] + at
     group = np.cumsum(shared[order] < length)
     whole = (at + length <= sizes[stretch])[order]
     order, group = order[whole], group[whole]
@@ -161,10 +170,12 @@ def repeated_strings(docs: DataFrame, length: int = 100, as_text: bool = False,
     documents, and are judged on the texts as given. Returns the id (an integer), `n_bytes`, the removed
     `spans` (start and length in bytes, runs that touch are one) and `kept`, the bytes left, or with
     `as_text` the text left, without characters of which a part was removed. A null text
-    is an empty one; a null id comes after all others; rows that repeat an id are one document whose
-    equal strings at the same place are no repeats.
+    is an empty one; a null id comes after all others. Rows with the same id and text are one document,
+    whose equal strings at the same place are no repeats; rows that share an id but not their text are
+    different documents, in an order that depends on their texts alone.
     """
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("key"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    texts = texts.select(F.xxhash64("id", "text").alias("key"), "text", F.coalesce("id", F.lit(NO_ID)).alias("place"), "id")
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,52 +190,55 @@ def repeated_strings(docs: DataFrame, length: int = 100, as_text: bool = False,
     marks = reliable_checkpoint(found.groupBy("key").agg(sets[0].alias("marks"), sets[1].alias("common")))
     in_shards, in_common = (n or 0 for n in marks.agg(F.sum(F.size("marks")), F.sum(F.size("common"))).first())
     shards = max(1, in_shards // SHARD_STRETCHES)
-    marked = texts.join(marks, "key", "left")
+    marked = texts.join(marks, "key", "left").select("key", "text", "marks", "common", "place", "id")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed = zstandard.ZstdCompressor(level=1)
         for batch in batches:
-            keys = batch.column(0).to_numpy()
+            keys, ids = batch.column(0).to_numpy(), batch.column(4).to_numpy()
+            documents = _documents(ids, keys)
             for row, data, offsets in text_blocks(batch.column(1), BLOCK):
                 hashed = SpanHasher(data)
                 s = _marked(_stretches(data, offsets, length, _short_strings(hashed)), batch.column(2).slice(row, len(offsets) - 1))
-                key, start, size = keys[s.row + row], s.start - offsets[s.row], s.stop - s.start + length - 1
+                of, start, size = s.row + row, s.start - offsets[s.row], s.stop - s.start + length - 1
                 hashes = hashed(s.start, s.start + size)
-                one = _earliest(hashes, key, start)
+                one = _earliest(hashes, documents[of], start)
                 shard = (s.anchor[one] % np.uint64(shards)).astype(np.int64)
                 one, shard = one[np.argsort(shard, kind="stable")], np.sort(shard)
                 edges = np.append(np.flatnonzero(np.diff(shard, prepend=-1)), len(shard)).tolist()
                 blobs = []
                 for a, b in zip(edges, edges[1:], strict=False):
                     k = one[a:b]
-                    parts = [hashes[k], key[k], start[k].astype(np.int64), size[k].astype(np.int64), _gather(data, s.start[k], size[k])]
+                    parts = [hashes[k], ids[of[k]], keys[of[k]], start[k].astype(np.int64), size[k].astype(np.int64), _gather(data, s.start[k], size[k])]
                     blobs.append(packed.compress(np.int64(len(k)).tobytes() + b"".join(p.tobytes() for p in parts)))
                 yield pa.RecordBatch.from_arrays([pa.array(shard[edges[:-1]]), pa.array(blobs, pa.binary())], names=["shard", "stretches"])
 
     def send_single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column(0).to_numpy()
+            keys, ids = batch.column(0).to_numpy(), batch.column(4).to_numpy()
+            documents = _documents(ids, keys)
             for row, data, offsets in text_blocks(batch.column(1), BLOCK):
                 hashed = SpanHasher(data)
                 s = _single(_marked(_stretches(data, offsets, length, _short_strings(hashed)), batch.column(3).slice(row, len(offsets) - 1)))
-                key, start, hashes = keys[s.row + row], s.start - offsets[s.row], hashed(s.start, s.start + length)
-                one = _earliest(hashes, key, start)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[one].view(np.int64)), pa.array(key[one]), pa.array(start[one])], names=["hash", "key", "start"])
+                of, start, hashes = s.row + row, s.start - offsets[s.row], hashed(s.start, s.start + length)
+                one = _earliest(hashes, documents[of], start)
+                yield pa.RecordBatch.from_arrays([pa.array(a) for a in (hashes[one].view(np.int64), ids[of[one]], keys[of[one]], start[one])], names=["hash", "place", "key", "start"])
 
     def compare(table: pa.Table) -> pa.Table:
-        unpacked, columns = zstandard.ZstdDecompressor(), [[], [], [], [], []]
+        unpacked, columns = zstandard.ZstdDecompressor(), [[], [], [], [], [], []]
         for blob in table.column("stretches"):
             raw = unpacked.decompress(blob.as_py())
             n = int(np.frombuffer(raw, np.int64, 1)[0])
-            for k, kind in enumerate((np.uint64, np.int64, np.int64, np.int64)):
+            for k, kind in enumerate((np.uint64, np.int64, np.int64, np.int64, np.int64)):
                 columns[k].append(np.frombuffer(raw, kind, n, 8 + 8 * n * k))
-            columns[4].append(np.frombuffer(raw, np.uint8, offset=8 + 32 * n))
-        hashes, keys, starts, sizes, data = map(np.concatenate, columns)
-        one = _earliest(hashes, keys, starts)
+            columns[5].append(np.frombuffer(raw, np.uint8, offset=8 + 40 * n))
+        hashes, ids, keys, starts, sizes, data = map(np.concatenate, columns)
+        documents = _documents(ids, keys)
+        one = _earliest(hashes, documents, starts)
         data = _gather(data, (np.cumsum(sizes) - sizes)[one], sizes[one])
-        hashes, keys, starts, sizes = hashes[one], keys[one], starts[one], sizes[one]
+        documents, keys, starts, sizes = documents[one], keys[one], starts[one], sizes[one]
         runs = [np.zeros(0, np.int64)] * len(one)
-        for k, places in _repeats_in_shard(hashes, keys, starts, sizes, data, length):
+        for k, places in _repeats_in_shard(documents, starts, sizes, data, length):
             runs[k] = _runs(places)
         give_memory_back()
         edges = np.cumsum([0, *map(len, runs)]).astype(np.int32)
@@ -233,9 +247,9 @@ def repeated_strings(docs: DataFrame, length: int = 100, as_text: bool = False,
     sent = marked.where("size(marks) > 0").mapInArrow(send, "shard long, stretches binary")
     firsts = sent.groupBy("shard").applyInArrow(compare, "key long, start long, runs array<long>")
     if in_common:
-        single = marked.where("size(common) > 0").mapInArrow(send_single, "hash long, key long, start long")
-        single = single.groupBy("hash").agg(F.min(F.struct("key", "start")).alias("first"))
-        firsts = firsts.unionByName(single.select("first.*", F.array().cast("array<long>").alias("runs")))
+        single = marked.where("size(common) > 0").mapInArrow(send_single, "hash long, place long, key long, start long")
+        single = single.groupBy("hash").agg(F.min(F.struct("place", "key", "start")).alias("first"))
+        firsts = firsts.unionByName(single.select("first.key", "first.start", F.array().cast("array<long>").alias("runs")))
     firsts = firsts.groupBy("key").agg(F.collect_list(F.struct("start", "runs")).alias("firsts"))
 
     @F.arrow_udf(f"struct<n_bytes: long, spans: array<struct<start: long, length: long>>, kept: {'string' if as_text else 'binary'}>")
@@ -268,6 +282,6 @@ def repeated_strings(docs: DataFrame, length: int = 100, as_text: bool = False,
             parts.append(pa.StructArray.from_arrays([pa.array(np.diff(offsets)), pa.ListArray.from_arrays(pa.array(np.searchsorted(from_, offsets).astype(np.int32)), spans), kept], ["n_bytes", "spans", "kept"]))
         return pa.concat_arrays(parts)
 
-    cleaned = marked.join(firsts, "key", "left").select("key", remove.asNondeterministic()("text", "marks", "common", "firsts").alias("r"))
-    return cleaned.select(F.when(F.col("key") != NO_ID, F.col("key")).alias(id_col), "r.*")
+    cleaned = marked.join(firsts, "key", "left").select("id", remove.asNondeterministic()("text", "marks", "common", "firsts").alias("r"))
+    return cleaned.select(F.col("id").alias(id_col), "r.*")
 

@@ -91,6 +91,18 @@ def test_shards_take_no_anchor_of_a_very_common_line(spark, monkeypatch):
     assert max(in_shards.values(), default=0) <= 20
 
 
+def test_texts_that_share_an_id_are_cut_each_by_itself(spark, texts, monkeypatch):
+    """Made-up rows without an id, and with an id twice; copies of texts that come before them."""
+    rng, first, second = random.Random(4), texts[0] * 2, texts[0][::-1] * 2
+    alone = [f"{k} " + " ".join(rng.choice(WORDS) + str(rng.randrange(999)) for _ in range(20 + 30 * k)) for k in range(4)]
+    rows = [(1, first), (2, second), (None, alone[0]), (None, alone[1] + first), (7, alone[2]), (7, second + alone[3]), (7, alone[2])]
+    for common in (repeats.COMMON, 1):
+        monkeypatch.setattr(repeats, "COMMON", common)
+        got = repeats.repeated_strings(spark.createDataFrame(rows, "doc_id long, text string"), as_text=True).collect()
+        left = sorted((r.doc_id or 0, r.kept) for r in got if r.doc_id not in (1, 2))
+        assert left == sorted([(0, alone[0]), (0, alone[1]), (7, alone[2]), (7, alone[3]), (7, alone[2])])
+
+
 def test_simhash_groups_match_all_pairs(docs, texts, empty):
     prints = []
     for text in texts:
