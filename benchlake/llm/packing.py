@@ -11,6 +11,7 @@ large piece that still fits. Smaller pieces then go, largest first, into the tig
 
 from __future__ import annotations
 
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
@@ -40,7 +41,7 @@ class ByteBpe:
     """Token ids of many texts, each different word encoded once.
 
     The file is a byte-level BPE vocabulary in the JSON format of the `tokenizers` library whose ids
-    follow the order of its merges; texts are split by WORD_PATTERN, special tokens are plain text.
+    follow the order of its merges; texts are split at the file's added tokens, then by WORD_PATTERN.
     Parts between which no token can reach are looked up by a 64-bit hash among those seen before.
     """
 
@@ -48,15 +49,19 @@ class ByteBpe:
         import tiktoken
         from tokenizers import Tokenizer, pre_tokenizers
 
-        vocabulary = Tokenizer.from_file(path).get_vocab(with_added_tokens=False)
+        tokenizer = Tokenizer.from_file(path)
+        vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+        self.added = {token.content.encode(): i for i, token in tokenizer.get_added_tokens_decoder().items()}
+        self.any_added = re.compile(b"|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or b"(?!)")
         # The alphabet writes printable Latin-1 bytes as themselves and the others as U+0100 onwards.
         letters = set(pre_tokenizers.ByteLevel.alphabet())
         plain = [b for b in range(256) if chr(b) in letters]
         byte_of = {chr(b): b for b in plain}
         byte_of |= {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in set(plain))}
         ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if set(token) <= letters}
-        ranks = {token: i for token, i in ranks.items() if not (token.startswith(b"<|") and token.endswith(b"|>"))}
+        ranks = {token: i for token, i in ranks.items() if token not in self.added}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        ranks |= self.added
         self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.sizes[list(ranks.values())] = list(map(len, ranks))
         self._forget()
@@ -66,13 +71,16 @@ class ByteBpe:
         self.place = np.zeros((0, 2), np.int64)
         self.pool = np.zeros(0, np.uint32)
 
+    def _encoded(self, part: bytes) -> np.ndarray:
+        return np.array([self.added[part]], np.uint32) if part in self.added else self.encoding.encode_to_numpy(part.decode())
+
     def _learn(self, hashes: np.ndarray, parts: list[bytes]) -> None:
         # A space before a sure byte always begins a token, so such parts are encoded in one call.
-        spaced = np.fromiter((len(p) > 1 and p[0] == 32 and not _UNSURE[p[1]] for p in parts), bool, len(parts))
+        spaced = np.fromiter((len(p) > 1 and p[0] == 32 and not _UNSURE[p[1]] and p not in self.added for p in parts), bool, len(parts))
         order = np.concatenate([np.flatnonzero(spaced), np.flatnonzero(~spaced)])
         together = b"".join(parts[k] for k in order[: spaced.sum()].tolist())
         ids = [self.encoding.encode_to_numpy(together.decode())]
-        ids += [self.encoding.encode_to_numpy(parts[k].decode()) for k in order[spaced.sum() :].tolist()]
+        ids += [self._encoded(parts[k]) for k in order[spaced.sum() :].tolist()]
         ids = np.concatenate(ids)
         sizes = np.fromiter(map(len, parts), np.int64, len(parts))[order]
         edges = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(sizes)) + 1
@@ -83,6 +91,13 @@ class ByteBpe:
         order = np.argsort(self.known, kind="stable")
         self.known, self.place = self.known[order], self.place[order]
 
+    def _added_places(self, raw: bytes, offsets: np.ndarray) -> np.ndarray:
+        """Start and end of each added token in the rows, one after the other."""
+        if not self.any_added.search(raw):
+            return np.zeros(0, np.int64)
+        rows = zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)
+        return np.array([at for a, b in rows for found in self.any_added.finditer(raw, a, b) for at in found.span()], np.int64)
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows one after the other, and where each row's ids begin."""
         if not len(data):
@@ -92,14 +107,21 @@ class ByteBpe:
         cut[1 : len(data) - 1] = (data[1:-1] == 32) & sure[2:]
         lines = np.flatnonzero((data[1:-1] == 10) & sure[2:] & sure[:-2]) + 1
         cut[lines] = cut[lines + 1] = True
-        cut[offsets] = True
+        raw = data.tobytes()
+        added = self._added_places(raw, offsets)
+        # White space at the end of a row or before an added token stays together, and so does an added token.
+        ends = np.concatenate([offsets[1:], added[::2]])
+        ends = ends[ends > 0]
+        cut[ends[data[ends - 1] == 32] - 1] = False
+        for start, end in added.reshape(-1, 2).tolist():
+            cut[start:end] = False
+        cut[offsets] = cut[added] = True
         edges = np.flatnonzero(cut)
         starts, ends = edges[:-1], edges[1:]
         hashes, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         at = np.searchsorted(self.known, hashes)
         new = np.flatnonzero((at == len(self.known)) | (self.known[np.minimum(at, len(self.known) - 1)] != hashes) if len(self.known) else np.ones(len(hashes), bool))
         if len(new):
-            raw = data.tobytes()
             if len(self.known) > KNOWN_PARTS:
                 self._forget()
                 new = np.arange(len(hashes))

@@ -148,6 +148,17 @@ def test_packed_pieces_fill_sequences_and_equal_the_tokenizer(docs, texts, empty
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_added_tokens_in_texts_have_their_own_ids():
+    """Made-up texts that name the vocabulary's end mark."""
+    from tokenizers import Tokenizer
+
+    path, mark = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "<|endoftext|>"
+    rows = [f"GPT ends with {mark} and goes on", mark, f"a  {mark}  b{mark}{mark}\n\n{mark}c  ", "<|endof", "text|> \n", f" {mark}", "no mark"]
+    tokenizer, raw = Tokenizer.from_file(path), [r.encode() for r in rows]
+    ids, begins = packing.ByteBpe(path).encode(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+    assert [ids[a:b].tolist() for a, b in zip(begins, begins[1:])] == [tokenizer.encode(r, add_special_tokens=False).ids for r in rows]
+
+
 def test_contained_items_match_sets_of_shingles(spark, docs, texts):
     items = [(1, " ".join(texts[3].split()[:12])), (2, "Two, alder"), (3, None), (4, "one two"), (5, "never said before in any text")]
     got = {(r.doc_id, r.item_id) for r in decontamination.contained_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
