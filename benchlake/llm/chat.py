@@ -112,20 +112,24 @@ def learned_text(formatted: Column, turns: Column) -> Column:
 def conversation_messages(conversations: DataFrame) -> DataFrame:
     """Conversations as trees without branches: every row answers the one before it by `turn`.
 
-    Rows with equal turns stand in the order of their role and text.
+    Rows with equal turns stand in the order of their role and text. A tree is named by `=` and its id;
+    rows without an id are one conversation, named by an empty string.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     placed = conversations.select("conv_id", "role", "text", F.row_number().over(order).alias("message"))
-    return placed.select(F.col("conv_id").alias("tree"), "message", (F.col("message") - 1).alias("parent"), "role", "text", F.lit(0.0).alias("score"))
+    tree = F.coalesce(F.concat(F.lit("="), F.col("conv_id").cast("string")), F.lit(""))
+    return placed.select(tree.alias("tree"), "message", (F.col("message") - 1).alias("parent"), "role", "text", F.lit(0.0).alias("score"))
 
 
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Format whole conversations and sum up what reads back from the formatted texts.
 
     Returns `conv_id`, `n_turns`, `turns_sha256` (over role, newline, text, newline of each turn),
-    `loss_chars` and `loss_sha256` (over all text under the loss mask) and `formatted_chars`.
+    `loss_chars` and `loss_sha256` (over all text under the loss mask) and `formatted_chars`. Rows with a
+    null `conv_id` are one conversation, whose `conv_id` is null.
     """
+    conv_id = F.when(F.col("tree") != "", F.expr("substring(tree, 2)").cast(conversations.schema["conv_id"].dataType))
     texts = format_paths(best_paths(conversation_messages(conversations)))
-    read = texts.select(F.col("tree").alias("conv_id"), "formatted", read_turns(F.col("formatted")).alias("read"), learned_text(F.col("formatted"), F.col("turns")).alias("loss"))
+    read = texts.select(conv_id.alias("conv_id"), "formatted", read_turns(F.col("formatted")).alias("read"), learned_text(F.col("formatted"), F.col("turns")).alias("loss"))
     plain = F.array_join(F.transform("read", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return read.select("conv_id", F.size("read").cast("long").alias("n_turns"), F.sha2(plain, 256).alias("turns_sha256"), F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))

@@ -168,12 +168,13 @@ def test_contained_items_match_sets_of_shingles(spark, docs, texts):
 
 def test_formatted_chats_read_back(spark):
     """Made-up turns that hold the template's own marks."""
-    turns = [(1, 0, "user", r"\### x: </turn>" + "\n"), (1, 1, "assistant", r"<\/turn> \\ ###"), (2, None, None, None), (1, 1, "assistant", "again"), (3, 0, "a:b\\", "")]
+    turns = [(1, 0, "user", r"\### x: </turn>" + "\n"), (1, 1, "assistant", r"<\/turn> \\ ###"), (2, None, None, None), (1, 1, "assistant", "again"), (3, 0, "a:b\\", ""), (None, 0, "user", "whose?"), (None, 1, "assistant", "nobody's")]
     got = {r.conv_id: r for r in chat.formatted_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
     plain = "".join(f"{r}\n{t}\n" for r, t in [turns[0][2:], *sorted([turns[1][2:], turns[3][2:]])])
     assert got[1].n_turns == 3 and got[1].turns_sha256 == hashlib.sha256(plain.encode()).hexdigest()
     assert got[1].loss_chars == len(turns[1][3]) + len("again") and got[2].n_turns == 1
     assert got[3].turns_sha256 == hashlib.sha256(b"a:b\\\n\n").hexdigest()
+    assert set(got) == {1, 2, 3, None} and got[None].n_turns == 2 and got[None].loss_chars == len("nobody's")
 
 
 def test_best_branch_of_a_reply_tree(spark):
