@@ -15,7 +15,7 @@ single strings instead, and the earliest of each is found by an aggregation that
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -163,7 +163,7 @@ def _runs(places: np.ndarray) -> np.ndarray:
     return np.stack([places[np.append(0, gaps + 1)], places[np.append(gaps, len(places) - 1)]], 1).ravel()
 
 
-def repeated_strings(docs: DataFrame, length: int = 100, as_text: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_strings(docs: DataFrame, length: int = 100, as_text: bool = False, id_col: str = "doc_id", text_col: str = "text", others: Sequence[str] = ()) -> DataFrame:
     """Remove each byte of a UTF-8 text that a string of `length` bytes covers which starts earlier too.
 
     Earlier is in a document of smaller id, or before in the same one; strings overlap, never cross
@@ -172,10 +172,12 @@ def repeated_strings(docs: DataFrame, length: int = 100, as_text: bool = False,
     `as_text` the text left, without characters of which a part was removed. A null text
     is an empty one; a null id comes after all others. Rows with the same id and text are one document,
     whose equal strings at the same place are no repeats; rows that share an id but not their text are
-    different documents, in an order that depends on their texts alone.
+    different documents, in an order that depends on their texts alone. Each row's columns `others` come
+    back in a struct `others`.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    texts = texts.select(F.xxhash64("id", "text").alias("key"), "text", F.coalesce("id", F.lit(NO_ID)).alias("place"), "id")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), *([F.struct(*others).alias("others")] if others else []))
+    carried = ["id", "others"] if others else ["id"]
+    texts = texts.select(F.xxhash64("id", "text").alias("key"), "text", F.coalesce("id", F.lit(NO_ID)).alias("place"), *carried)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,7 +192,7 @@ def repeated_strings(docs: DataFrame, length: int = 100, as_text: bool = False,
     marks = reliable_checkpoint(found.groupBy("key").agg(sets[0].alias("marks"), sets[1].alias("common")))
     in_shards, in_common = (n or 0 for n in marks.agg(F.sum(F.size("marks")), F.sum(F.size("common"))).first())
     shards = max(1, in_shards // SHARD_STRETCHES)
-    marked = texts.join(marks, "key", "left").select("key", "text", "marks", "common", "place", "id")
+    marked = texts.join(marks, "key", "left").select("key", "text", "marks", "common", "place", *carried)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed = zstandard.ZstdCompressor(level=1)
@@ -282,6 +284,6 @@ def repeated_strings(docs: DataFrame, length: int = 100, as_text: bool = False,
             parts.append(pa.StructArray.from_arrays([pa.array(np.diff(offsets)), pa.ListArray.from_arrays(pa.array(np.searchsorted(from_, offsets).astype(np.int32)), spans), kept], ["n_bytes", "spans", "kept"]))
         return pa.concat_arrays(parts)
 
-    cleaned = marked.join(firsts, "key", "left").select("id", remove.asNondeterministic()("text", "marks", "common", "firsts").alias("r"))
-    return cleaned.select(F.col("id").alias(id_col), "r.*")
+    cleaned = marked.join(firsts, "key", "left").select(*carried, remove.asNondeterministic()("text", "marks", "common", "firsts").alias("r"))
+    return cleaned.select(F.col("id").alias(id_col), "r.*", *carried[1:])
 

@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before has left, and the folder with the
 other tables (`labels`, `benchmark`). All but the last return documents with the columns they came with.
-Rows that repeat an id count as one document and share its fate.
+Rows that repeat an id count as one document and share its fate; each row without an id is a document of
+its own, after all others.
 """
 
 from __future__ import annotations
@@ -24,6 +25,17 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a `_key` that is never null: the id, or a number above all ids for each row without one."""
+    bare = docs.where("doc_id is null")
+    if bare.isEmpty():
+        return docs.withColumn("_key", F.col("doc_id"))
+    # Stored, as the numbers could be others when they are worked out again.
+    number = (F.lit(str(2**63)).cast("decimal(20,0)") + F.monotonically_increasing_id()).cast("decimal(20,0)")
+    numbered = _stored(bare.withColumn("_key", number), "without-id")
+    return docs.where("doc_id is not null").withColumn("_key", F.col("doc_id").cast("decimal(20,0)")).unionByName(numbered)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in which no sentence is likely to offend."""
     send_texts_in_small_batches(spark)
@@ -34,27 +46,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     send_texts_in_small_batches(spark)
-    groups = simhash.simhash_groups(docs, shingle=3, max_bits=2)
-    copies = _stored(groups.where("component_id <> doc_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti")
+    keyed = _keyed(docs)
+    groups = simhash.simhash_groups(keyed, shingle=3, max_bits=2, id_col="_key")
+    copies = _stored(groups.where("component_id <> _key").select("_key").distinct(), "near-copies")
+    return keyed.join(copies, "_key", "left_anti").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 100 bytes or more that stand earlier in the corpus; every document stays."""
     send_texts_in_small_batches(spark)
-    cleaned = repeats.repeated_strings(docs, length=100, as_text=True).select(F.col("doc_id").alias("_id"), F.col("kept").alias("_text"))
-    rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    others = docs.groupBy("doc_id").agg(F.any_value(F.struct(F.lit(0).alias("_"), *rest)).alias("_rest"))
-    whole = cleaned.join(others, F.col("_id").eqNullSafe(F.col("doc_id")))
-    changed = {"doc_id": F.col("doc_id"), "text": F.col("_text"), "n_chars": F.length("_text").cast(dict(docs.dtypes).get("n_chars", "long"))}
-    return whole.select(*(changed.get(c, F.col("_rest")[c]).alias(c) for c in docs.columns))
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    cleaned = repeats.repeated_strings(docs, length=100, as_text=True, others=others)
+    changed = {"doc_id": F.col("doc_id"), "text": F.col("kept"), "n_chars": F.length("kept").cast(dict(docs.dtypes).get("n_chars", "long"))}
+    return cleaned.select(*((changed[c] if c in changed else F.col("others")[c]).alias(c) for c in docs.columns))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that contain no item of the benchmark."""
     send_texts_in_small_batches(spark)
-    leaks = decontamination.contained_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(_stored(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti")
+    keyed = _keyed(docs)
+    leaks = decontamination.contained_items(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="_key")
+    return keyed.join(_stored(leaks.select("_key").distinct(), "leaks"), "_key", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
