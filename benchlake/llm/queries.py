@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benchlake.llm import decontamination, language_id, likelihood, nearest, packing, quality, repeats, simhash, toxicity
+from benchlake.llm import decontamination, exact_copies, language_id, likelihood, nearest, packing, quality, repeats, simhash, toxicity
 from benchlake.llm.labelled import labelled_sample
 from benchlake.llm.text_bytes import send_texts_in_small_batches
 
@@ -68,6 +68,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents have the same text, and which of them stays?"""
+    return exact_copies.exact_copies(_table(spark, folder, "documents"))
+
+
 def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Where does each piece of each document go in the training sequences of 1024 tokens?"""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
