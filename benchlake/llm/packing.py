@@ -34,6 +34,9 @@ _UNSURE = np.zeros(256, bool)
 _UNSURE[[*range(33), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = True
 
 KNOWN_PARTS = 1_000_000
+# In runs of white space beyond LONG bytes, `tiktoken` may run out of room to look back.
+WHITE_RUN = re.compile(rb"(?:\s|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\xaf]|\xe2\x81\x9f|\xe3\x80\x80)+")
+LONG = 20_000
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
@@ -42,16 +45,19 @@ class ByteBpe:
 
     The file is a byte-level BPE vocabulary in the JSON format of the `tokenizers` library whose ids
     follow the order of its merges; texts are split at the file's added tokens, then by WORD_PATTERN.
-    Parts between which no token can reach are looked up by a 64-bit hash among those seen before.
+    Parts between which no token can reach are looked up by a 64-bit hash among those seen before. Without
+    `added_tokens`, their strings are plain text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, added_tokens: bool = True):
         import tiktoken
         from tokenizers import Tokenizer, pre_tokenizers
 
-        tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True
         vocabulary = tokenizer.get_vocab(with_added_tokens=False)
-        self.added = {token.content.encode(): i for i, token in tokenizer.get_added_tokens_decoder().items()}
+        added = {token.content.encode(): i for i, token in tokenizer.get_added_tokens_decoder().items()}
+        self.added = added if added_tokens else {}
         self.any_added = re.compile(b"|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or b"(?!)")
         # The alphabet writes printable Latin-1 bytes as themselves and the others as U+0100 onwards.
         letters = set(pre_tokenizers.ByteLevel.alphabet())
@@ -59,7 +65,7 @@ class ByteBpe:
         byte_of = {chr(b): b for b in plain}
         byte_of |= {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in set(plain))}
         ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if set(token) <= letters}
-        ranks = {token: i for token, i in ranks.items() if token not in self.added}
+        ranks = {token: i for token, i in ranks.items() if token not in added}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
         ranks |= self.added
         self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
@@ -72,11 +78,16 @@ class ByteBpe:
         self.pool = np.zeros(0, np.uint32)
 
     def _encoded(self, part: bytes) -> np.ndarray:
-        return np.array([self.added[part]], np.uint32) if part in self.added else self.encoding.encode_to_numpy(part.decode())
-
-    def _learn(self, hashes: np.ndarray, parts: list[bytes]) -> None:
+        if part in self.added:
+            return np.array([self.added[part]], np.uint32)
+        if len(part) >= LONG and max(map(len, WHITE_RUN.findall(part)), default=0) >= LONG:
+            return np.array(self.tokenizer.encode(part.decode(), add_special_tokens=False).ids, np.uint32)
+        return self.encoding.encode_to_numpy(part.decode())
+
+    def encode_parts(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of parts one after the other, the number of ids of each, and the order in which they come."""
         # A space before a sure byte always begins a token, so such parts are encoded in one call.
-        spaced = np.fromiter((len(p) > 1 and p[0] == 32 and not _UNSURE[p[1]] and p not in self.added for p in parts), bool, len(parts))
+        spaced = np.fromiter((1 < len(p) < LONG and p[0] == 32 and not _UNSURE[p[1]] and p not in self.added for p in parts), bool, len(parts))
         order = np.concatenate([np.flatnonzero(spaced), np.flatnonzero(~spaced)])
         together = b"".join(parts[k] for k in order[: spaced.sum()].tolist())
         ids = [self.encoding.encode_to_numpy(together.decode())]
@@ -84,8 +95,11 @@ class ByteBpe:
         ids = np.concatenate(ids)
         sizes = np.fromiter(map(len, parts), np.int64, len(parts))[order]
         edges = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(sizes)) + 1
-        counts = np.diff(edges, prepend=0)
-        new = np.stack([len(self.pool) + edges - counts, counts], 1)
+        return ids, np.diff(edges, prepend=0), order
+
+    def _learn(self, hashes: np.ndarray, parts: list[bytes]) -> None:
+        ids, counts, order = self.encode_parts(parts)
+        new = np.stack([len(self.pool) + np.cumsum(counts) - counts, counts], 1)
         self.pool = np.concatenate([self.pool, ids.astype(np.uint32, copy=False)])
         self.known, self.place = np.concatenate([self.known, hashes[order]]), np.concatenate([self.place, new])
         order = np.argsort(self.known, kind="stable")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benchlake.llm import decontamination, exact_copies, language_id, likelihood, nearest, packing, quality, repeats, simhash, toxicity
+from benchlake.llm import alignment, decontamination, exact_copies, language_id, likelihood, nearest, packing, quality, repeats, simhash, toxicity
 from benchlake.llm.labelled import labelled_sample
 from benchlake.llm.text_bytes import send_texts_in_small_batches
 
@@ -79,6 +79,13 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = N
     return packing.pack_documents(_table(spark, folder, "documents"), tokenizer, capacity=1024, end_id=2)
 
 
+def aligned_tokenizers(spark: SparkSession, folder: str, first: str | None = None, second: str | None = None) -> DataFrame:
+    """How do the tokens of a byte-level and a piece tokenizer line up in each document?"""
+    first = first or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    second = second or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return alignment.aligned_tokens(_table(spark, folder, "documents"), first, second)
+
+
 def document_likelihood(spark: SparkSession, folder: str, pieces: str | None = None) -> DataFrame:
     """How probable is each document's text, given four fifths of the corpus?"""
     pieces = pieces or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
