@@ -188,8 +188,13 @@ def content_id(*cols: Column | str) -> Column:
 
 
 def series_label(position: Column | str, width: int = 6) -> Column:
-    """Bijective base-26 letters for a 1-based position: 1 A, 26 Z, 27 AA, 28 AB..."""
-    n = _c(position).cast("long")
+    """Bijective base-26 letters for a 1-based position: 1 A, 26 Z, 27 AA, 28 AB...
+
+    Positions that need more than ``width`` letters stop the job rather than get another one's label.
+    """
+    last = sum(26**k for k in range(1, width + 1))
+    position = _c(position).cast("long")
+    n = F.when(position <= last, position).otherwise(F.raise_error(F.lit(f"more than {last} series to label")).cast("long"))
     letters = []
     for _ in range(width):
         m = n - 1

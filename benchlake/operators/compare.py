@@ -7,12 +7,13 @@ on the cell key; none uses a cartesian product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from benchlake.functions import grade_delta, pct_change
 
 CELL = ["benchmark", "mode", "op_size_kib"]
+RUNS_IN_BLOCK = 1000
 COMPARISON_COLUMNS = ["test1", "test2", "benchmark", "mode", "op_size_kib", "ts", "delta_pct", "grade"]
 
 
@@ -56,13 +57,32 @@ def compare_all_runs(
     """Percent change for every ordered pair of distinct runs sharing a cell.
 
     The output grows with the square of the number of runs per cell; ``runs`` restricts the
-    comparison to a chosen set. The join is on the cell key with ``test1 != test2``.
+    comparison to a chosen set. There are only a few dozen cells, so a cell's runs are dealt into
+    blocks and every pair of blocks is a join key of its own: each summary row is sent once per block
+    of the other side, and no task meets all runs of a cell.
     """
     a, b = _sides(summaries)
     if runs is not None:
         a = a.filter(F.col("test1").isin(*runs))
         b = b.filter(F.col("test2").isin(*runs))
-    return _compare(a, b, extra=a["test1"] != b["test2"], warn=warn, fail=fail)
+    most = a.groupBy(*["a_" + c for c in CELL]).count().agg(F.max("count")).first()[0] or 0
+    blocks = -(-most // RUNS_IN_BLOCK) or 1
+    a, b = in_block_pairs(a, "test1", b, "test2", blocks)
+    extra = (a["_row"] == b["_row"]) & (a["_column"] == b["_column"]) & (a["test1"] != b["test2"])
+    return _compare(a, b, extra=extra, warn=warn, fail=fail)
+
+
+def in_block_pairs(a: DataFrame, a_id: str, b: DataFrame, b_id: str, blocks: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the block pairs (``_row``, ``_column``) in which each row meets the other side's blocks."""
+
+    def block(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(blocks)).cast("int")
+
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    return (
+        a.withColumn("_row", block(a_id)).withColumn("_column", every),
+        b.withColumn("_column", block(b_id)).withColumn("_row", every),
+    )
 
 
 def average_delta(comparisons: DataFrame) -> DataFrame:
