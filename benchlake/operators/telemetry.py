@@ -8,13 +8,16 @@ is joined only once, by path.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from benchlake.functions import split_csv
+from benchlake.functions import duration_seconds, split_csv
 from benchlake.sources import Hold, as_parsed
 from benchlake.sources.telemetry import headless_files, parsed_samples, telemetry_files
 
+CPU_COLUMNS = ["test_id", "cell_dir", "host", "metric_file", "ts", "pid", "process", "service_id", "value"]
 # Daemon labels checked in this order; a later match wins over an earlier one.
 DAEMON_COMMANDS = ("ceph-mon", "ceph-osd", "ceph-mgr", "ceph-mds", "ceph-rgw")
 
@@ -87,7 +90,10 @@ def process_columns(files: DataFrame, hosts: DataFrame, host_services: DataFrame
 def process_cpu(
     lines: DataFrame, hosts: DataFrame, host_services: DataFrame, hold: Hold = as_parsed
 ) -> tuple[DataFrame, DataFrame]:
-    """Per-process CPU from pidstat files, labelled by daemon, matched to daemon ids, normalised."""
+    """Per-process CPU from pidstat files, labelled by daemon, matched to daemon ids, normalised.
+
+    Beside CPU_COLUMNS, ``_place`` tells the cell that a value was read from.
+    """
     files = telemetry_files(lines).filter(F.col("tool") == "pidstat")
     samples, rejects = parsed_samples(files, hold)
     columns = process_columns(files, hosts, host_services)
@@ -100,6 +106,8 @@ def process_cpu(
         F.timestamp_millis("ts_ms").alias("ts"),
         "columns",
         "divisor",
+        "path",
+        "line_no",
         F.posexplode("values").alias("i", "raw"),
     )
     col = F.element_at(F.col("columns"), (F.col("i") + 1).cast("int"))
@@ -114,13 +122,45 @@ def process_cpu(
         F.col("c.process").alias("process"),
         F.col("c.service_id").alias("service_id"),
         F.when(F.col("divisor").isNotNull(), F.col("raw") / F.col("divisor")).otherwise(F.col("raw")).alias("value"),
+        F.struct("path", "line_no", "i").alias("_place"),
     )
     return out, rejects.unionByName(headless_files(samples, files))
 
 
-def telemetry_cell_stats(metrics: DataFrame) -> DataFrame:
+def measurement_windows(reports: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per cell, when all of its fio clients were measuring, and the seconds of ramp-up before.
+
+    Clients start and end some seconds apart, so the window goes from the latest start to the earliest
+    end (``from_ms`` to ``to_ms``). A report ends at its timestamp and starts its runtime earlier.
+    """
+    runtime = F.col("runtime_s").cast("long") * 1000
+    timed = reports.filter(F.col("valid") & F.col("timestamp_ms").isNotNull() & runtime.isNotNull())
+    windows = timed.groupBy("test_id", "cell_dir").agg(
+        F.max(F.col("timestamp_ms") - runtime).alias("from_ms"), F.min("timestamp_ms").alias("to_ms")
+    )
+    ramp = F.coalesce(duration_seconds(F.col("config")["ramp"]), F.lit(0)).alias("ramp_s")
+    ramps = cells.select("test_id", "cell_dir", ramp)
+    return windows.join(ramps, ["test_id", "cell_dir"], "left").fillna(0, "ramp_s")
+
+
+def with_phase(samples: DataFrame, windows: DataFrame) -> DataFrame:
+    """Add to each sample its ``phase``: ramp, measured or outside, and unknown in a cell without a window.
+
+    There is one window per cell, so every sample gets exactly one phase.
+    """
+    at = F.unix_millis("ts")
+    phase = (
+        F.when(F.col("from_ms").isNull(), "unknown")
+        .when(at.between(F.col("from_ms"), F.col("to_ms")), "measured")
+        .when((at < F.col("from_ms")) & (at >= F.col("from_ms") - F.col("ramp_s").cast("long") * 1000), "ramp")
+        .otherwise("outside")
+    )
+    return samples.join(windows, ["test_id", "cell_dir"], "left").withColumn("phase", phase).drop("from_ms", "to_ms", "ramp_s")
+
+
+def telemetry_cell_stats(metrics: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, minimum and maximum per cell, host and metric column."""
-    return metrics.groupBy("test_id", "cell_dir", "host", "tool", "metric_file", "metric_stat", "direction").agg(
+    return metrics.groupBy("test_id", "cell_dir", "host", "tool", "metric_file", "metric_stat", "direction", *also_by).agg(
         F.count(F.lit(1)).alias("samples"),
         F.avg("value").alias("avg_value"),
         F.min("value").alias("min_value"),

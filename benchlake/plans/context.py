@@ -23,18 +23,20 @@ class Archive:
     """Typed views over the raw tables of one data folder.
 
     Jobs that store rejects pass ``parse_once``: log lines are then parsed into a stored table, from
-    which both the records and the rejects are read.
+    which both the records and the rejects are read. ``docs`` and ``telemetry`` name other tables of
+    whole files and telemetry lines than the usual ones.
     """
 
-    def __init__(self, spark: SparkSession, root: str, parse_once: bool = False):
+    def __init__(
+        self, spark: SparkSession, root: str, parse_once: bool = False,
+        docs: str = "archive_docs", telemetry: str = "telemetry_lines",
+    ):
         self.hold = partial(stored_table, job="parsed") if parse_once else as_parsed
         self.spark = spark
         self.root = root
         self.raw = DataFolder(spark, root)
-
-    @cached_property
-    def docs(self) -> DataFrame:
-        return self.raw.archive_docs
+        self.docs = getattr(self.raw, docs)
+        self.telemetry_lines = getattr(self.raw, telemetry)
 
     @cached_property
     def settings(self) -> DataFrame:
@@ -140,11 +142,11 @@ class Archive:
 
     @cached_property
     def telemetry_and_rejects(self) -> tuple[DataFrame, DataFrame]:
-        return telemetry.telemetry_metrics(self.raw.telemetry_lines, hold=self.hold)
+        return telemetry.telemetry_metrics(self.telemetry_lines, hold=self.hold)
 
     @cached_property
     def process_cpu_and_rejects(self) -> tuple[DataFrame, DataFrame]:
-        return process_cpu(self.raw.telemetry_lines, self.hosts, self.host_services, self.hold)
+        return process_cpu(self.telemetry_lines, self.hosts, self.host_services, self.hold)
 
     @cached_property
     def perf_counters_and_rejects(self) -> tuple[DataFrame, DataFrame]:

@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from benchlake.operators import envelope as E
 from benchlake.operators import loading as L
-from benchlake.operators.envelope import all_documents as wrap_all
-from benchlake.operators.envelope import with_context
+from benchlake.operators.envelope import with_context, with_id
 from benchlake.plans.context import Archive
 from benchlake.plans.cosbench import CosArchive
 from benchlake.sources import REJECT_COLUMNS, snapshots, topology
@@ -54,48 +54,62 @@ def export_bulk_ndjson(spark: SparkSession, root: str, output: str | None = None
     return pairs
 
 
-def cbt_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Every record kind of block and object benchmark archives, by dataset name.
+def cbt_tables(spark: SparkSession, root: str, context: bool = True) -> dict[str, DataFrame]:
+    """Every record kind of block and object benchmark archives, each named for the job that returns it.
 
-    Results, samples and telemetry carry the settings of their cell and the roles of their host.
+    With ``context``, results, samples and telemetry carry the settings of their cell and the roles of
+    their host.
     """
     a = Archive(spark, root)
-    measured = {
+    no_time = F.lit(None).cast("timestamp")
+    space = snapshots.space_stability(snapshots.space_samples(a.docs)[0], a.docs)
+    tables = {
+        "suite_configs": a.suites,
+        "cell_configs": a.cells.withColumnRenamed("modified", "ts"),
         "fio_jobs": a.fio_jobs,
         "fio_samples": a.fio_samples.drop("path"),
         "rados_results": a.rados_results,
         "rados_samples": a.rados_samples,
-        "tool_metrics": a.telemetry_and_rejects[0],
+        "telemetry_metrics": a.telemetry_and_rejects[0],
         "process_cpu": a.process_cpu_and_rejects[0],
-    }
-    undated = {
-        "hosts": a.hosts,
-        "host_services": a.host_services,
-        "host_cpu_facts": topology.host_cpu_facts(a.raw.host_captures),
-        "host_interfaces": topology.host_interfaces(a.raw.host_captures),
-    }
-    space = snapshots.space_stability(snapshots.space_samples(a.docs)[0], a.docs)
-    return {
-        "suite_config": a.suites,
-        "cell_settings": a.cells.withColumnRenamed("modified", "ts"),
-        **{name: with_context(df, a.cells, a.hosts) for name, df in measured.items()},
-        "summaries": a.summaries,
-        **{name: df.withColumn("ts", F.lit(None).cast("timestamp")) for name, df in undated.items()},
-        "perf_dumps": a.perf_counters_and_rejects[0],
-        "health": snapshots.health_verdicts(a.raw.health_snapshots),
+        "all_summaries": a.summaries,
+        "hosts": a.hosts.withColumn("ts", no_time),
+        "host_services": a.host_services.withColumn("ts", no_time),
+        "host_cpu_facts": topology.host_cpu_facts(a.raw.host_captures).withColumn("ts", no_time),
+        "host_interfaces": topology.host_interfaces(a.raw.host_captures).withColumn("ts", no_time),
+        "daemon_services": topology.daemon_services(a.raw.daemon_meta, a.suites).withColumn("ts", no_time),
+        "perf_dump_counters": a.perf_counters_and_rejects[0],
+        "health_verdicts": snapshots.health_verdicts(a.raw.health_snapshots),
+        "space_per_object": snapshots.space_per_object(a.raw.space_passes).withColumn("ts", no_time),
         "space_stability": space.withColumnRenamed("measured_at", "ts"),
     }
+    tables = {name: with_id(df, name) for name, df in tables.items()}
+    measured = ("fio_jobs", "fio_samples", "rados_results", "rados_samples", "telemetry_metrics", "process_cpu")
+    return tables | {name: with_context(tables[name], a.cells, a.hosts) for name in measured if context}
 
 
 def cos_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Every record kind of object-gateway archives, by dataset name."""
+    """Every record kind of object-gateway archives, each named for the job that returns it."""
     c = CosArchive(spark, root)
-    return {"cos_runs": c.runs, "cos_stages": c.stages, "cos_metrics": c.metrics}
+    tables = {"cos_runs": c.runs, "cos_stages": c.stages, "cos_metrics": c.metrics}
+    return {name: with_id(df, name) for name, df in tables.items()}
 
 
 def all_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every record kind of every run in the common envelope, as one feed."""
-    return wrap_all({**cbt_tables(spark, root), **cos_tables(spark, root)})
+    return E.all_documents({**cbt_tables(spark, root), **cos_tables(spark, root)})
+
+
+def feed_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """How many records of every kind does each run add to the complete feed, and of what time?"""
+    return E.feed_inventory(E.all_documents({**cbt_tables(spark, root, context=False), **cos_tables(spark, root)}))
+
+
+def all_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Every time-series sample of all runs, with its cell's settings and its host's roles and address."""
+    a = Archive(spark, root)
+    telemetry, cpu = a.telemetry_and_rejects[0], a.process_cpu_and_rejects[0]
+    return E.all_samples(a.fio_samples, a.rados_samples, telemetry, cpu, a.cells, a.hosts)
 
 
 def all_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -131,7 +145,7 @@ def quarantine_rejects(spark: SparkSession, root: str, output: str | None = None
 
 
 def _ingest(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:
-    docs = wrap_all(tables).select(
+    docs = E.all_documents(tables).select(
         "doc_id", "dataset", "test_id", "ts", F.lit(0).alias("batch_no"), "source_json"
     )
     outcomes = L.append_new(spark, docs, target)

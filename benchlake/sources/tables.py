@@ -3,7 +3,9 @@
 A data folder holds one Parquet table per raw input: ``archive_docs`` (whole small files of each
 archive), ``fio_log_lines``, ``rados_log_lines``, ``telemetry_lines`` and ``cos_lines`` (large text
 files as lines), ``host_captures`` and ``daemon_meta`` (captured command output), and the saved
-snapshots ``perf_snapshots``, ``health_snapshots``, ``space_passes`` and ``bulk_records``.
+snapshots ``perf_snapshots``, ``health_snapshots``, ``space_passes`` and ``bulk_records``. Runs with a
+ramp-up (``ramp_docs``, ``ramp_telemetry_lines``) and gateway suites that run again and again
+(``cos_repeat_lines``) have tables of their own.
 """
 
 from __future__ import annotations
@@ -22,6 +24,9 @@ RAW_TABLES = (
     "health_snapshots",
     "space_passes",
     "bulk_records",
+    "ramp_docs",
+    "ramp_telemetry_lines",
+    "cos_repeat_lines",
 )
 
 

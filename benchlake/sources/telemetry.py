@@ -19,6 +19,7 @@ TELEMETRY_PATH = r"^([^/]+)/(?:(.*)/)?tools-default/([^/]+)/([^/]+)/([^/]+)/([^/
 
 # Header suffixes that carry a direction, in order of precedence, with the direction they give.
 DIRECTION_SUFFIXES = (("-read", "read"), ("-write", "write"), ("-tx", "transmit"), ("-rx", "receive"))
+METRIC_COLUMNS = ["test_id", "cell_dir", "host", "tool", "metric_file", "ts", "metric_stat", "direction", "value"]
 
 
 def telemetry_files(lines: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def column_labels(header: DataFrame) -> DataFrame:
 def telemetry_metrics(lines: DataFrame, exclude_tools=("pidstat",), hold: Hold = as_parsed) -> tuple[DataFrame, DataFrame]:
     """One row per sample timestamp and numeric column of every telemetry file but pidstat's.
 
-    Sample lines are joined to one small row per file (its column labels) by path; AQE
+    Beside METRIC_COLUMNS, ``_place`` tells the cell that a value was read from. Sample lines are joined to one small row per file (its column labels) by path; AQE
     broadcasts that side when its measured size allows and splits a skewed file otherwise.
     """
     files = telemetry_files(lines).filter(~F.col("tool").isin(*exclude_tools))
@@ -126,6 +127,8 @@ def telemetry_metrics(lines: DataFrame, exclude_tools=("pidstat",), hold: Hold =
         "metric_file",
         F.timestamp_millis("ts_ms").alias("ts"),
         "labels",
+        "path",
+        "line_no",
         F.posexplode("values").alias("pos", "value"),
     )
     label = F.get(F.col("labels"), F.col("pos"))
@@ -139,5 +142,6 @@ def telemetry_metrics(lines: DataFrame, exclude_tools=("pidstat",), hold: Hold =
         label["metric_stat"].alias("metric_stat"),
         label["direction"].alias("direction"),
         F.col("value").cast("double"),
+        F.struct("path", "line_no", "pos").alias("_place"),
     )
     return metrics, rejects.unionByName(headless_files(samples, files))

@@ -102,7 +102,7 @@ def test_sizes_a_byte_apart_and_no_size_have_their_own_columns(spark):
 def test_feed_carries_settings_and_every_kind(spark, small_dir):
     feed = loading.all_documents(spark, small_dir)
     kinds = {r[0] for r in feed.select("dataset").distinct().collect()}
-    assert {"cell_settings", "health", "host_cpu_facts", "fio_samples"} <= kinds
+    assert {"cell_configs", "health_verdicts", "host_cpu_facts", "fio_samples"} <= kinds
     sample = feed.filter("dataset = 'fio_samples'").select(
         F.get_json_object("source_json", "$.test_data.settings").alias("s"), F.get_json_object("source_json", "$.test_data.host_roles").alias("h")
     )

@@ -64,7 +64,9 @@ def test_overlay_reads_only_the_chosen_runs(spark, scratch):
             ("C", "jobs-run2run-timeskew-comparison", "a1", 0, 10),
             ("C", "jobs-run2run-timeskew-comparison", "a2", 15, 25),
         ]
-    assert comparisons.overlay_stored_runs(spark, "nowhere", ["r1"], ANCHOR, "other", store, out).count() == 7
+    stored = sorted(glob.glob(f"{out}/comparison_id=c/dataset=jobs-*/test_id=r1/*.parquet"))
+    assert [i for f in stored for i in pq.ParquetFile(f).read(["doc_id"]).column(0).to_pylist()] == ["a1", "a2"]
+    assert comparisons.overlay_stored_runs(spark, "nowhere", ["r1"], ANCHOR, "other / 2%", store, out).count() == 7
 
 
 def test_overlay_of_the_whole_feed_matches_plain_python(spark, odd_dir):
@@ -85,7 +87,7 @@ def test_overlay_of_the_whole_feed_matches_plain_python(spark, odd_dir):
 def test_files_of_a_run_follow_time_and_size(spark, scratch):
     """A long run made up for the test is many files in ascending time, a short one is a single file."""
     rows = spark.range(40_000).select(
-        F.md5(F.col("id").cast("string")).alias("doc_id"), F.lit("jobs").alias("dataset"), F.when(F.col("id") % 4000 == 0, "short").otherwise("long").alias("test_id"),
+        F.md5(F.col("id").cast("string")).alias("doc_id"), F.when(F.col("id") == 7, "host").otherwise("jobs").alias("dataset"), F.when(F.col("id") % 4000 == 0, "short").otherwise("long").alias("test_id"),
         F.timestamp_seconds(F.pmod(F.xxhash64("id"), F.lit(10**9))).alias("ts"), F.lit(0).alias("batch_no"), F.lit("{}").alias("source_json"))
     smallest = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
     before = spark.conf.get(smallest)
@@ -97,7 +99,7 @@ def test_files_of_a_run_follow_time_and_size(spark, scratch):
     files = {run: sorted(glob.glob(f"{scratch}/dataset=jobs/test_id={run}/*.parquet")) for run in ("long", "short")}
     assert len(files["long"]) > 3 and len(files["short"]) <= 2
     times = [t for f in files["long"] for t in pq.ParquetFile(f).read(["ts"]).column("ts").to_pylist()]
-    assert len(times) == 40_000 - 10 and times == sorted(times)
+    assert len(times) == 40_000 - 11 and times == sorted(times)
 
 
 def test_positions_count_over_all_range_partitions(spark):
