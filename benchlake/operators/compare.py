@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from benchlake.functions import grade_delta, pct_change
+from benchlake.functions import clean_number, grade_delta, pct_change
+from benchlake.operators.summaries import RADOS_PHASE_MODES
 
 CELL = ["benchmark", "mode", "op_size_kib"]
 RUNS_IN_BLOCK = 1000
@@ -169,3 +170,83 @@ def noisy_cells(summaries: DataFrame, limit: float = 10.0) -> DataFrame:
         "cv_pct",
         (F.col("cv_pct") - F.lit(limit)).alias("excess"),
     )
+
+
+GATEWAY_CELL = ["workload", "stage", "op_type"]
+
+
+def gateway_results(stages: DataFrame) -> DataFrame:
+    """Mean throughput and success ratio of each run per workload, stage and operation.
+
+    ``stages`` are the rows of stage reports. Workloads are known by their name alone, as the number in
+    front of it counts on from run to run.
+    """
+    name = F.regexp_replace("workload", r"^w[0-9]+-", "").alias("workload")
+    cells = [clean_number(F.col("fields")[c]).alias(n) for n, c in (("throughput", "Throughput"), ("succ_ratio", "Succ-Ratio"))]
+    rows = stages.select("test_id", name, "stage", "op_type", *cells)
+    return rows.groupBy("test_id", *GATEWAY_CELL).agg(F.avg("throughput").alias("throughput"), F.avg("succ_ratio").alias("succ_ratio"))
+
+
+def compare_gateway_runs(results: DataFrame, test1: str, test2: str) -> DataFrame:
+    """Percent change and grade of both measures from ``test1`` to ``test2``, for what both runs have."""
+    measures = ["throughput", "succ_ratio"]
+    a = results.filter(F.col("test_id") == test1).select(*GATEWAY_CELL, *[F.col(m).alias("a_" + m) for m in measures])
+    b = results.filter(F.col("test_id") == test2).select(*[F.col(c).alias("b_" + c) for c in GATEWAY_CELL], *measures)
+    joined = a.join(b, [a[c].eqNullSafe(b["b_" + c]) for c in GATEWAY_CELL])
+    changes = []
+    for m in measures:
+        delta = pct_change("a_" + m, m)
+        changes += [delta.alias(f"{m}_delta_pct"), grade_delta(delta).alias(f"{m}_grade")]
+    return joined.select(F.lit(test1).alias("test1"), F.lit(test2).alias("test2"), *GATEWAY_CELL, *changes)
+
+
+def run_settings(cells: DataFrame, routed: DataFrame) -> DataFrame:
+    """Per run, benchmark, mode and size: every setting of the cells with the texts it has there, in order.
+
+    A rados cell counts for the mode of each phase it ran. Which benchmark, iteration and size a cell is
+    for says nothing about its settings, and ``120S`` is the same time as ``120``.
+    """
+    mode_of = F.create_map(*[F.lit(x) for pair in RADOS_PHASE_MODES.items() for x in pair])
+    modes = F.when(F.col("benchmark") == "radosbench", F.transform("phases", lambda p: mode_of[p])).otherwise(F.array("mode"))
+    keyed = routed.select("test_id", "cell_dir", "benchmark", "op_size_kib", F.explode(modes).alias("mode"))
+    settings = keyed.join(cells.select("test_id", "cell_dir", "config"), ["test_id", "cell_dir"])
+    named = settings.select("test_id", *CELL, F.explode("config").alias("name", "value")).filter(
+        F.col("value").isNotNull() & ~F.col("name").isin("benchmark", "iteration", "op_size")
+    )
+    value = F.when(F.col("name") == "time", F.regexp_replace("value", "S$", "")).otherwise(F.col("value"))
+    each = named.groupBy("test_id", *CELL, "name").agg(F.sort_array(F.collect_set(value)).alias("texts"))
+    return each.groupBy("test_id", *CELL).agg(F.map_from_entries(F.collect_list(F.struct("name", "texts"))).alias("settings"))
+
+
+def run_hardware(hosts: DataFrame, services: DataFrame) -> DataFrame:
+    """Per run, its number of different OSDs and client hosts, and the CPUs of all its hosts."""
+    kind = F.col("service_type")
+    running = services.groupBy("test_id").agg(
+        F.count_distinct(F.when(kind == "osd", F.col("service_id"))).alias("osds"),
+        F.count_distinct(F.when(kind == "client", F.col("host"))).alias("clients"),
+    )
+    cpus = hosts.groupBy("test_id").agg(F.sum("cpu_count").alias("cpus"))
+    return running.join(cpus, "test_id", "full")
+
+
+def regression_suspects(changes: DataFrame, settings: DataFrame, hardware: DataFrame) -> DataFrame:
+    """To each change against the previous run, the settings that changed with it and both runs' hardware.
+
+    ``changes`` comes from :func:`run_vs_previous`. A setting has changed if its texts aren't the same in
+    both runs; one that a run lacks has none. Within a run and mode, rows come by ascending size.
+    """
+    found = changes
+    for run, ending in (("test_id", "_now"), ("prev_test_id", "_before")):
+        side = settings.select(*[F.col(c).alias(c + ending) for c in ("test_id", *CELL, "settings")])
+        same = [found[run] == side["test_id" + ending]] + [found[c].eqNullSafe(side[c + ending]) for c in CELL]
+        found = found.join(side, same, "left").drop(*[c + ending for c in ("test_id", *CELL)])
+        facts = hardware.select(F.col("test_id").alias(run), *[F.coalesce(c, F.lit(0)).cast("long").alias(c + ending) for c in ("osds", "cpus")])
+        found = found.join(facts, run, "left").fillna(0, ["osds" + ending, "cpus" + ending])
+    now, before = (F.coalesce(c, F.create_map().cast("map<string,array<string>>")) for c in ("settings_now", "settings_before"))
+    names = F.array_sort(F.array_union(F.map_keys(now), F.map_keys(before)))
+    changed = F.filter(names, lambda n: ~now[n].eqNullSafe(before[n]))
+    return found.select(
+        "benchmark", "test_id", "prev_test_id", "mode", "op_size_kib", "delta_pct", "grade", changed.alias("changed"),
+        F.col("osds_before").alias("prev_osds"), F.col("osds_now").alias("osds"),
+        F.col("cpus_before").alias("prev_cpus"), F.col("cpus_now").alias("cpus"),
+    ).orderBy("benchmark", "test_id", "mode", "op_size_kib")

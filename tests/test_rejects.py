@@ -107,3 +107,15 @@ def test_feed_carries_settings_and_every_kind(spark, small_dir):
         F.get_json_object("source_json", "$.test_data.settings").alias("s"), F.get_json_object("source_json", "$.test_data.host_roles").alias("h")
     )
     assert sample.filter(F.get_json_object("s", "$.mode").isNotNull()).count() > 0
+
+
+def test_every_reader_of_whole_files_stores_what_it_cannot_read(spark, scratch):
+    """Made-up files: a broken workload definition, a host map that is a list, a token that is no number."""
+    day = dt.datetime(2024, 1, 2)
+    files = [("r/w1-mix/workload-config.xml", "<workload><workflow>"), ("r/host_map.json", "[1]"), ("r/space/rados_kb_md_per_obj.log", "bytes per object used: 7\nbytes per object used: many")]
+    docs = spark.createDataFrame([("r", p, day, len(c), c) for p, c in files], "test_id string, path string, modified timestamp, size long, content string")
+    docs.write.parquet(f"{scratch}/archive_docs.parquet")
+    for job in (cosbench.cos_stage_defs, topology.host_services, snapshots.space_stability):
+        rows = job(spark, scratch, rejects_to=f"{scratch}/{job.__name__}")
+        assert rows.count() == (job is snapshots.space_stability)
+        assert [r.test_id for r in spark.read.parquet(f"{scratch}/{job.__name__}").collect()] == ["r"]
