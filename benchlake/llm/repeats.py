@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -177,7 +178,7 @@ def repeated_strings(docs: DataFrame, length: int = 100, as_text: bool = False,
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), *([F.struct(*others).alias("others")] if others else []))
     carried = ["id", "others"] if others else ["id"]
-    texts = texts.select(F.xxhash64("id", "text").alias("key"), "text", F.coalesce("id", F.lit(NO_ID)).alias("place"), *carried)
+    texts = texts.select(F.xxhash64("id", "text").alias("key"), "text", *carried)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,12 +193,19 @@ def repeated_strings(docs: DataFrame, length: int = 100, as_text: bool = False,
     marks = reliable_checkpoint(found.groupBy("key").agg(sets[0].alias("marks"), sets[1].alias("common")))
     in_shards, in_common = (n or 0 for n in marks.agg(F.sum(F.size("marks")), F.sum(F.size("common"))).first())
     shards = max(1, in_shards // SHARD_STRETCHES)
-    marked = texts.join(marks, "key", "left").select("key", "text", "marks", "common", "place", *carried)
+    # Both branches below take all rows and columns of this join, so Spark shuffles the texts only once.
+    marked = texts.join(marks, "key", "left").select("key", "text", "marks", "common", *carried)
+
+    def with_some(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Rows that have marks in `column`, with their keys and the place of their document among all."""
+        for batch in batches:
+            batch = batch.filter(pc.greater(pc.fill_null(pc.list_value_length(batch.column(column)), 0), 0))
+            if batch.num_rows:
+                yield batch, batch.column(0).to_numpy(), batch.column(4).fill_null(NO_ID).to_numpy(zero_copy_only=False)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed = zstandard.ZstdCompressor(level=1)
-        for batch in batches:
-            keys, ids = batch.column(0).to_numpy(), batch.column(4).to_numpy()
+        for batch, keys, ids in with_some(batches, 2):
             documents = _documents(ids, keys)
             for row, data, offsets in text_blocks(batch.column(1), BLOCK):
                 hashed = SpanHasher(data)
@@ -216,8 +224,7 @@ def repeated_strings(docs: DataFrame, length: int = 100, as_text: bool = False,
                 yield pa.RecordBatch.from_arrays([pa.array(shard[edges[:-1]]), pa.array(blobs, pa.binary())], names=["shard", "stretches"])
 
     def send_single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, ids = batch.column(0).to_numpy(), batch.column(4).to_numpy()
+        for batch, keys, ids in with_some(batches, 3):
             documents = _documents(ids, keys)
             for row, data, offsets in text_blocks(batch.column(1), BLOCK):
                 hashed = SpanHasher(data)
@@ -246,10 +253,10 @@ def repeated_strings(docs: DataFrame, length: int = 100, as_text: bool = False,
         edges = np.cumsum([0, *map(len, runs)]).astype(np.int32)
         return pa.table([pa.array(keys), pa.array(starts), pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate(runs) if runs else np.zeros(0, np.int64)))], ["key", "start", "runs"])
 
-    sent = marked.where("size(marks) > 0").mapInArrow(send, "shard long, stretches binary")
+    sent = marked.mapInArrow(send, "shard long, stretches binary")
     firsts = sent.groupBy("shard").applyInArrow(compare, "key long, start long, runs array<long>")
     if in_common:
-        single = marked.where("size(common) > 0").mapInArrow(send_single, "hash long, place long, key long, start long")
+        single = marked.mapInArrow(send_single, "hash long, place long, key long, start long")
         single = single.groupBy("hash").agg(F.min(F.struct("place", "key", "start")).alias("first"))
         firsts = firsts.unionByName(single.select("first.key", "first.start", F.array().cast("array<long>").alias("runs")))
     firsts = firsts.groupBy("key").agg(F.collect_list(F.struct("start", "runs")).alias("firsts"))
