@@ -233,3 +233,13 @@ def test_languages_are_told_apart_by_phrases():
     model = language_id.train_languages({"en": ["the wind and the rain over the hills"], "de": ["der wind und der regen auf den bergen"]})
     got = model.score(pa.array(["the hills and the wind", "den regen und den wind", None, "12!"]))
     assert got.field("lang").to_pylist() == ["en", "de", "und", "und"]
+
+
+def test_white_space_of_any_length_has_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain, encoder = Tokenizer.from_file(path), packing.ByteBpe(path)
+    for text in (" " * 1_000_000, "one\n" + "\n" * 1_000_000 + " two", "\u3000" * 50_000 + "x", "tick tock " * 150_000):
+        data = np.frombuffer(text.encode(), np.uint8)
+        assert encoder.encode(data, np.array([0, len(data)]))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
