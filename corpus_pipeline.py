@@ -25,15 +25,19 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """The documents with a `_key` that is never null: the id, or a number above all ids for each row without one."""
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key that is never null, and the name of its column, which is new to them.
+
+    The key is the id, or a number above all ids for each row without one.
+    """
+    key = "_" * max(map(len, docs.columns)) + "_key"
     bare = docs.where("doc_id is null")
     if bare.isEmpty():
-        return docs.withColumn("_key", F.col("doc_id"))
+        return docs.withColumn(key, F.col("doc_id")), key
     # Stored, as the numbers could be others when they are worked out again.
     number = (F.lit(str(2**63)).cast("decimal(20,0)") + F.monotonically_increasing_id()).cast("decimal(20,0)")
-    numbered = _stored(bare.withColumn("_key", number), "without-id")
-    return docs.where("doc_id is not null").withColumn("_key", F.col("doc_id").cast("decimal(20,0)")).unionByName(numbered)
+    numbered = _stored(bare.withColumn(key, number), "without-id")
+    return docs.where("doc_id is not null").withColumn(key, F.col("doc_id").cast("decimal(20,0)")).unionByName(numbered), key
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,10 +50,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     send_texts_in_small_batches(spark)
-    keyed = _keyed(docs)
-    groups = simhash.simhash_groups(keyed, shingle=3, max_bits=2, id_col="_key")
-    copies = _stored(groups.where("component_id <> _key").select("_key").distinct(), "near-copies")
-    return keyed.join(copies, "_key", "left_anti").select(*docs.columns)
+    keyed, key = _keyed(docs)
+    groups = simhash.simhash_groups(keyed, shingle=3, max_bits=2, id_col=key)
+    copies = _stored(groups.where(F.col("component_id") != F.col(key)).select(key).distinct(), "near-copies")
+    return keyed.join(copies, key, "left_anti").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +68,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that contain no item of the benchmark."""
     send_texts_in_small_batches(spark)
-    keyed = _keyed(docs)
-    leaks = decontamination.contained_items(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="_key")
-    return keyed.join(_stored(leaks.select("_key").distinct(), "leaks"), "_key", "left_anti").select(*docs.columns)
+    keyed, key = _keyed(docs)
+    leaks = decontamination.contained_items(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=key)
+    return keyed.join(_stored(leaks.select(key).distinct(), "leaks"), key, "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
