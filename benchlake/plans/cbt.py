@@ -47,7 +47,7 @@ def routed_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def fio_jobs(spark: SparkSession, root: str, rejects_to: str | None = None) -> DataFrame:
     """One row per job of every usable fio report."""
-    return set_rejects_aside(Archive(spark, root).fio_jobs_and_rejects, "fio_jobs", rejects_to)
+    return set_rejects_aside(Archive(spark, root, parse_once=True).fio_jobs_and_rejects, "fio_jobs", rejects_to)
 
 
 def invalid_fio_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -198,9 +198,11 @@ def iops_by_size_report(spark: SparkSession, root: str) -> DataFrame:
 def run_catalog(spark: SparkSession, root: str) -> DataFrame:
     """One line per run: listed benchmarks, cells, hosts, time span and usable result counts."""
     a = Archive(spark, root)
-    files = a.docs.distinct()
     name = F.substring_index("path", "/", -1)
-    host_keys = F.size(F.json_object_keys(F.when(name == "host_map.json", F.col("content"))))
+    # Only host maps are looked into, so no other file's content is shuffled.
+    content = F.when(name == "host_map.json", F.col("content")).alias("content")
+    files = a.docs.select("test_id", "path", "modified", content).distinct()
+    host_keys = F.size(F.json_object_keys("content"))
     base = files.groupBy("test_id").agg(
         F.count_if(name == "benchmark_config.yaml").alias("cells"),
         F.coalesce(F.sum(F.when(host_keys >= 0, host_keys)), F.lit(0)).cast("long").alias("hosts"),

@@ -22,7 +22,7 @@ from benchlake.workspace import reliable_checkpoint, stored_table
 class Archive:
     """Typed views over the raw tables of one data folder.
 
-    Jobs that store rejects pass ``parse_once``: log lines are then parsed into a stored table, from
+    Jobs that store rejects pass ``parse_once``: reports and log lines are then parsed into a stored table, from
     which both the records and the rejects are read. ``docs`` and ``telemetry`` name other tables of
     whole files and telemetry lines than the usual ones.
     """
@@ -69,7 +69,7 @@ class Archive:
 
     @cached_property
     def fio_reports(self) -> DataFrame:
-        return fio.fio_reports(self.docs)
+        return self.hold(fio.fio_reports(self.docs))
 
     @cached_property
     def fio_jobs_and_rejects(self) -> tuple[DataFrame, DataFrame]:

@@ -59,11 +59,11 @@ def fio_reports(docs: DataFrame) -> DataFrame:
 
     ``reason`` is null for a usable report, else the first of ``empty``, ``transport_error``,
     ``bad_json`` or ``no_jobs``. ``valid`` marks reports that can date their logs (all but the
-    first three reasons).
+    first three reasons). Copies are removed once a report is parsed, so whole files aren't shuffled.
     """
     name = file_name("path")
     dir_ = middle_dir("path")
-    reports = docs.filter(name.startswith("json_output.") & ~last_folder(dir_).isin(*RADOS_PHASES)).distinct()
+    reports = docs.filter(name.startswith("json_output.") & ~last_folder(dir_).isin(*RADOS_PHASES))
     content = F.col("content")
     parsed = F.from_json(content, REPORT_SCHEMA)
     out = reports.select(
@@ -104,7 +104,7 @@ def fio_reports(docs: DataFrame) -> DataFrame:
         F.when(F.col("valid"), duration_seconds(opts["runtime"])).alias("runtime_s"),
         F.when(F.col("valid"), F.col("r.jobs")).alias("jobs"),
         F.when(~F.col("valid"), content).alias("raw"),
-    )
+    ).distinct()
 
 
 def fio_jobs(reports: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -24,19 +24,20 @@ METRIC_COLUMNS = ["test_id", "cell_dir", "host", "tool", "metric_file", "ts", "m
 
 def telemetry_files(lines: DataFrame) -> DataFrame:
     """Distinct telemetry lines with the path split into run, cell, host, tool and metric file."""
-    path = F.col("path")
+    parts = F.split("path", "/")
+    n = F.size(parts)
     return (
-        lines.filter(path.rlike(TELEMETRY_PATH))
+        lines.filter(F.col("path").rlike(TELEMETRY_PATH))
         .distinct()
         .select(
             "test_id",
             "path",
             "line_no",
             "line",
-            F.regexp_extract(path, TELEMETRY_PATH, 2).alias("cell_dir"),
-            F.regexp_extract(path, TELEMETRY_PATH, 3).alias("host"),
-            F.regexp_extract(path, TELEMETRY_PATH, 4).alias("tool"),
-            F.regexp_extract(path, TELEMETRY_PATH, 6).alias("metric_file"),
+            F.array_join(F.slice(parts, 2, n - 6), "/").alias("cell_dir"),
+            F.get(parts, n - 4).alias("host"),
+            F.get(parts, n - 3).alias("tool"),
+            F.regexp_replace(F.get(parts, n - 1), r"\.csv$", "").alias("metric_file"),
         )
     )
 

@@ -32,8 +32,7 @@ def _loader(target: str, failures: str):
         spark = batch.sparkSession
         outcomes = L.append_new(spark, batch, target)
         report = L.load_report(outcomes).select(F.lit(batch_id).cast("long").alias("batch_id"), "*")
-        # Failed records of the batch are counted per batch; a replayed batch writes its counts
-        # again under the same batch_id, which readers deduplicate.
+        # A replayed batch writes its counts again under the same batch_id; readers take the first load's.
         report.write.mode("append").parquet(failures)
 
     return load
@@ -61,6 +60,10 @@ def start_ingest(
 
 
 def batch_reports(spark: SparkSession, target: str) -> DataFrame:
-    """Per-batch load counts of a streaming ingest, one row per batch id."""
+    """Per-batch load counts of a streaming ingest, one row per batch id.
+
+    Of a batch that was run again, the load that created the most records counts: the other found them stored.
+    """
     reports = spark.read.parquet(target.rstrip("/") + "_batches")
-    return reports.groupBy("batch_id").agg(*[F.first(c).alias(c) for c in ("rows", "created", "duplicates", "failed")])
+    counts = F.struct("created", "rows", "duplicates", "failed")
+    return reports.groupBy("batch_id").agg(F.max(counts).alias("c")).select("batch_id", "c.rows", "c.created", "c.duplicates", "c.failed")
