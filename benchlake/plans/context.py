@@ -35,8 +35,15 @@ class Archive:
         self.spark = spark
         self.root = root
         self.raw = DataFolder(spark, root)
-        self.docs = getattr(self.raw, docs)
-        self.telemetry_lines = getattr(self.raw, telemetry)
+        self.table_names = {"docs": docs, "telemetry": telemetry}
+
+    @cached_property
+    def docs(self) -> DataFrame:
+        return getattr(self.raw, self.table_names["docs"])
+
+    @cached_property
+    def telemetry_lines(self) -> DataFrame:
+        return getattr(self.raw, self.table_names["telemetry"])
 
     @cached_property
     def settings(self) -> DataFrame:
