@@ -235,6 +235,46 @@ def test_languages_are_told_apart_by_phrases():
     assert got.field("lang").to_pylist() == ["en", "de", "und", "und"]
 
 
+def test_phrases_are_the_longest_matches():
+    rng = random.Random(6)
+    learned = {k: "".join(rng.choice("abcd") for _ in range(200)) for k in "pq"}
+    texts = ["".join(rng.choice("abcde") for _ in range(rng.randrange(1, 90))) for _ in range(40)]
+    model = language_id.train_languages({k: [t] for k, t in learned.items()})
+    symbols, begins = model.symbols(np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *map(len, texts)]))
+    for text, got in zip(texts, model.phrases(symbols, begins).tolist()):
+        for sample, number in zip(learned.values(), got):
+            phrase, expected = "", 1
+            for letter in text:
+                expected += phrase + letter not in sample
+                phrase = phrase + letter if phrase + letter in sample else letter if letter in sample else ""
+            assert number == expected
+
+
+def test_languages_with_thousands_of_letters():
+    """Two made-up languages that write the same 3000 letters, each with words of its own."""
+    rng, letters = random.Random(7), [chr(0x4E00 + k) for k in range(3000)]
+    words = {lang: ["".join(rng.sample(letters, 2)) for _ in range(4000)] for lang in ("left", "right")}
+    said = {lang: ["".join(rng.choice(own) for _ in range(n)) for n in [10_000] + [40] * 50] for lang, own in words.items()}
+    model = language_id.train_languages({lang: texts[:1] for lang, texts in said.items()})
+    for lang, texts in said.items():
+        assert model.score(pa.array(texts[1:])).field("lang").to_pylist() == [lang] * 50
+
+
+def test_many_languages_fit_one_model():
+    """200 made-up languages, each with words of its own."""
+    rng = random.Random(9)
+    words = {f"l{k:03}": ["".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(30)] for k in range(200)}
+    model = language_id.train_languages({lang: [" ".join(rng.choices(own, k=150))] for lang, own in words.items()})
+    assert model.score(pa.array([" ".join(rng.choices(own, k=30)) for own in words.values()])).field("lang").to_pylist() == list(words)
+
+
+def test_language_sample_is_bounded(spark, empty):
+    rows = [(i, "x" * 30, "a") for i in range(20)] + [(90, "y" * 500, "b"), (None, "z", "c"), (91, None, "a"), (92, "w", None)]
+    sample = language_id.language_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"), characters=100)
+    assert sample == {"a": ["x" * 30] * 3, "b": ["y" * 500]}
+    assert language_id.language_sample(empty.selectExpr("*", "text as lang")) == {}
+
+
 def test_white_space_of_any_length_has_the_tokenizers_ids():
     from tokenizers import Tokenizer
 
