@@ -14,8 +14,10 @@ rarer ones are joined.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,7 @@ from benchlake.workspace import reliable_checkpoint
 WORDS_AT_HAND = 1 << 20
 BLOCK = 4 << 20
 LATTICE_BLOCK = 256 << 10
+FEW_WORDS = 50  # no more words than these go on one by one, as that is faster than a numpy call for each byte
 NONE = -1e30
 
 
@@ -68,7 +71,7 @@ class _Lattice:
             found = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
             hit = keys[found] == hashes
             self.piece[k, at[hit]] = places[found[hit]]
-        self.score = np.where(self.piece >= 0, pieces.scores[self.piece], NONE)
+        self.scores = np.append(pieces.scores, NONE)  # the last one is for piece -1
 
     def _sums(self, forward: bool) -> np.ndarray:
         """Log of the summed probability of all splits up to (or from) each place of each word."""
@@ -78,20 +81,41 @@ class _Lattice:
         sums[self.place + (0 if forward else sizes)] = 0.0
         longest = int(sizes[0]) if len(sizes) else 0
         active = np.searchsorted(-sizes, -np.arange(1, longest + 1), "right")
-        for t, n in enumerate(active.tolist(), 1):
+        together = int(np.count_nonzero(active > FEW_WORDS))
+        for t, n in enumerate(active[:together].tolist(), 1):
             terms = []
             for k, length in enumerate(self.lengths):
                 if length > t:
                     break
                 if forward:
-                    terms.append(sums[self.place[:n] + t - length] + self.score[k, self.starts[:n] + t - length])
+                    terms.append(sums[self.place[:n] + t - length] + self.scores[self.piece[k, self.starts[:n] + t - length]])
                 else:
-                    terms.append(sums[self.place[:n] + sizes[:n] - t + length] + self.score[k, self.ends[:n] - t])
+                    terms.append(sums[self.place[:n] + sizes[:n] - t + length] + self.scores[self.piece[k, self.ends[:n] - t]])
             terms = np.stack(terms)
             top = terms.max(0)
             sums[self.place[:n] + (t if forward else sizes[:n] - t)] = top + np.log(np.exp(terms - top).sum(0))
+        for word in range(int(active[together]) if together < longest else 0):
+            own = sums[self.place[word] : self.place[word] + sizes[word] + 1]
+            self._go_on(word, own if forward else own[::-1], together, forward)
         return sums
 
+    def _go_on(self, word: int, sums: np.ndarray, done: int, forward: bool) -> None:
+        """Fill in a single word's sums after the first `done` bytes (from its end, unless `forward`)."""
+        size = len(sums) - 1
+        kind, begin = np.nonzero(self.piece[:, self.starts[word] : self.ends[word]] >= 0)
+        score = self.scores[self.piece[kind, self.starts[word] + begin]]
+        end = begin + np.array(self.lengths)[kind]
+        if not forward:
+            begin, end = size - end, size - begin
+        order = np.argsort(end, kind="stable")
+        borders = np.searchsorted(end[order], np.arange(done + 1, size + 2)).tolist()
+        begin, score, values = begin[order].tolist(), score[order].tolist(), sums.tolist()
+        for t, (a, b) in enumerate(pairwise(borders), done + 1):
+            terms = [values[i] + s for i, s in zip(begin[a:b], score[a:b], strict=True)]
+            top = max(terms)
+            values[t] = top + math.log(sum(math.exp(x - top) for x in terms))
+        sums[:] = values
+
     def totals(self) -> np.ndarray:
         """Log probability of each word."""
         out = np.empty(len(self.starts))
@@ -111,7 +135,7 @@ class _Lattice:
         total = np.zeros(n_pieces)
         for k, length in enumerate(self.lengths):
             i = np.flatnonzero(self.piece[k, :-1] >= 0)
-            share = np.exp(there[place[i]] + self.score[k, i] + back[place[i] + length] + whole[i])
+            share = np.exp(there[place[i]] + self.scores[self.piece[k, i]] + back[place[i] + length] + whole[i])
             total += np.bincount(self.piece[k, i], share, n_pieces)
         return total
 

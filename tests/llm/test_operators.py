@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -12,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from benchlake.llm import chat, decontamination, language_id, likelihood, nearest, packing, quality, repeats, simhash, toxicity
 from benchlake.llm.labelled import Sample
@@ -198,6 +200,39 @@ def test_lattice_sums_over_all_splits():
         assert value == pytest.approx(np.log(sums[-1]))
 
 
+def test_words_of_any_length_have_the_same_sums(monkeypatch):
+    """Made-up words, among them one of a megabyte, as texts without white space are."""
+    pieces = likelihood.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rng = random.Random(2)
+    words = pa.array(["".join(rng.choices(WORDS, k=k)) for k in (1, 1, 2, 5, 40, 40)] + ["", "é" * 30])
+
+    def sums() -> tuple[np.ndarray, np.ndarray]:
+        lattices = [lattice for _, lattice in pieces.lattice(words)]
+        return np.concatenate([x.totals() for x in lattices]), sum(x.expected(len(pieces.scores)) for x in lattices)
+
+    one_by_one = sums()
+    monkeypatch.setattr(likelihood, "FEW_WORDS", 0)
+    for got, expected in zip(one_by_one, sums()):
+        assert got == pytest.approx(expected)
+    monkeypatch.undo()
+    megabyte = pa.array(["林の風" * 116_509])
+    assert [np.isfinite(x.totals()).all() for _, x in pieces.lattice(megabyte)] == [True]
+
+
+def test_document_likelihoods_match_counts(spark, docs, texts, empty):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    tokens = [[w.lower() for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")] + [None] for t in texts]
+    counts = Counter(t for i, own in enumerate(tokens) if i % 3 for t in own)
+    total = sum(counts.values())
+    got = {r.doc_id: r for r in likelihood.document_likelihoods(docs, path, learn=F.col("doc_id") % 3 != 0).collect()}
+    assert len(got) == len(texts)
+    for i, own in enumerate(tokens):
+        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(own), sum(t in counts for t in own), total)
+        assert got[i].base_score == pytest.approx(sum(np.log10((counts[t] + 0.5) / (total + 0.5 * (len(counts) + 1))) for t in own))
+        assert np.isfinite(got[i].score) and got[i].score < 0
+    assert likelihood.document_likelihoods(empty, path, learn=F.lit(True)).count() == 0
+
+
 def test_nearest_neighbours_find_most_of_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(600, 16))
