@@ -8,6 +8,8 @@ store what they could not read there, or in a new shared folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,9 +47,9 @@ def routed_cells(spark: SparkSession, root: str) -> DataFrame:
     return Archive(spark, root).routed
 
 
-def fio_jobs(spark: SparkSession, root: str, rejects_to: str | None = None) -> DataFrame:
+def fio_jobs(spark: SparkSession, root: str, rejects_to: str | None = None, runs: Sequence[str] | None = None) -> DataFrame:
     """One row per job of every usable fio report."""
-    return set_rejects_aside(Archive(spark, root, parse_once=True).fio_jobs_and_rejects, "fio_jobs", rejects_to)
+    return set_rejects_aside(Archive(spark, root, parse_once=True, runs=runs).fio_jobs_and_rejects, "fio_jobs", rejects_to)
 
 
 def invalid_fio_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -55,9 +57,9 @@ def invalid_fio_reports(spark: SparkSession, root: str) -> DataFrame:
     return fio.invalid_fio_reports(Archive(spark, root).fio_reports)
 
 
-def fio_samples(spark: SparkSession, root: str, rejects_to: str | None = None) -> DataFrame:
+def fio_samples(spark: SparkSession, root: str, rejects_to: str | None = None, runs: Sequence[str] | None = None) -> DataFrame:
     """Timestamped IOPS and latency samples of fio logs."""
-    samples = Archive(spark, root, parse_once=True).fio_samples_and_rejects
+    samples = Archive(spark, root, parse_once=True, runs=runs).fio_samples_and_rejects
     return set_rejects_aside(samples, "fio_samples", rejects_to).select(*FIO_SAMPLE_COLUMNS)
 
 

@@ -8,6 +8,7 @@ DataFrame, so Catalyst sees one plan per job and prunes what that job does not u
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,17 +25,17 @@ class Archive:
 
     Jobs that store rejects pass ``parse_once``: reports and log lines are then parsed into a stored table, from
     which both the records and the rejects are read. ``docs`` and ``telemetry`` name other tables of
-    whole files and telemetry lines than the usual ones.
+    whole files and telemetry lines than the usual ones. With ``runs``, only these runs are read.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, parse_once: bool = False,
-        docs: str = "archive_docs", telemetry: str = "telemetry_lines",
+        docs: str = "archive_docs", telemetry: str = "telemetry_lines", runs: Sequence[str] | None = None,
     ):
         self.hold = partial(stored_table, job="parsed") if parse_once else as_parsed
         self.spark = spark
         self.root = root
-        self.raw = DataFolder(spark, root)
+        self.raw = DataFolder(spark, root, runs)
         self.table_names = {"docs": docs, "telemetry": telemetry}
 
     @cached_property
@@ -137,7 +138,7 @@ class Archive:
 
     @cached_property
     def host_records_and_rejects(self) -> tuple[DataFrame, DataFrame]:
-        return topology.host_records(self.docs)
+        return topology.host_records(self.docs, self.hold)
 
     @cached_property
     def hosts(self) -> DataFrame:

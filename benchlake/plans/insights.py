@@ -17,6 +17,11 @@ def queue_depth_curve(spark: SparkSession, root: str) -> DataFrame:
     return limits.queue_depth_curve(limits.fio_cells(a.fio_jobs, a.routed, a.cells), a.fio_samples)
 
 
+def fio_client_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Which client host of a fio cell is slower than the others, so that it distorts the cell's total?"""
+    return limits.fio_client_balance(Archive(spark, root).fio_samples)
+
+
 def iops_correlates(spark: SparkSession, root: str, seconds: int = 10) -> DataFrame:
     """Which disk, network or CPU metric rises and falls with a cell's IOPS?"""
     a = Archive(spark, root)

@@ -10,7 +10,10 @@ ramp-up (``ramp_docs``, ``ramp_telemetry_lines``) and gateway suites that run ag
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_TABLES = (
     "archive_docs",
@@ -36,13 +39,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class DataFolder:
-    """Lazy handles on the raw tables of one data folder."""
+    """Lazy handles on the raw tables of one data folder, or on the rows of the named ``runs`` only."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, runs: Sequence[str] | None = None):
         self.spark = spark
         self.root = root
+        self.runs = runs
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
-            return read_table(self.spark, self.root, name)
+            table = read_table(self.spark, self.root, name)
+            return table if self.runs is None else table.filter(F.col("test_id").isin(*self.runs))
         raise AttributeError(name)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from benchlake.functions import strip_ws
-from benchlake.sources import reject_rows
+from benchlake.sources import Hold, as_parsed, reject_rows
 from benchlake.sources.archive import docs_named
 
 _CHILD = T.StructType(
@@ -33,7 +33,7 @@ HOST_RECORD = T.StructType(
 DAEMON_ROLES = ("mds", "mon", "osd", "mgr")
 
 
-def host_records(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def host_records(docs: DataFrame, hold: Hold = as_parsed) -> tuple[DataFrame, DataFrame]:
     """One row per (run, host key) of every valid ``host_map.json``; plus rejected files.
 
     A file is valid when it is a JSON object whose every value is an object. Of several valid files
@@ -49,13 +49,14 @@ def host_records(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     all_objects = F.forall(
         F.map_values("_m"), lambda x: F.coalesce(F.schema_of_variant(x).startswith("OBJECT"), F.lit(False))
     )
-    valid = F.col("_m").isNotNull() & all_objects & F.col("_raw").isNotNull()
+    valid = F.coalesce(F.col("_m").isNotNull() & all_objects & F.col("_raw").isNotNull(), F.lit(False))
+    checked = hold(checked.select("test_id", "path", "modified", F.when(~valid, F.col("content")).alias("content"), F.when(valid, F.col("_raw")).alias("_raw"), valid.alias("valid")))
     latest = Window.partitionBy("test_id").orderBy(F.desc("modified"), F.desc("path"))
-    newest = checked.filter(valid).withColumn("_n", F.row_number().over(latest)).filter("_n = 1")
+    newest = checked.filter("valid").withColumn("_n", F.row_number().over(latest)).filter("_n = 1")
     good = newest.select(
         "test_id", "path", "modified", F.explode("_raw").alias("host", "record")
     )
-    rejects = reject_rows(checked.filter(~valid | valid.isNull()), "hosts", "not_a_host_map", raw="content")
+    rejects = reject_rows(checked.filter("not valid"), "hosts", "not_a_host_map", raw="content")
     return good, rejects
 
 

@@ -3,13 +3,17 @@
 Jobs that store results (summaries, rejects, loaded records, exports) write under the folder that
 the cluster names in ``spark.checkpoint.dir``, the same folder Spark uses for reliable
 checkpoints. Every run writes into a fresh sub-folder, so concurrent or repeated runs never touch
-each other's output and nothing is ever deleted.
+each other's output. Results are never deleted; tables that a job stores only for its own further steps
+can be, once its result is used (:func:`without_leftovers`).
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,9 +50,32 @@ def read_back(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+_leftovers: ContextVar[list[str] | None] = ContextVar("leftovers", default=None)
+
+
+@contextmanager
+def without_leftovers(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables that jobs in this block have stored, when the block ends.
+
+    Jobs return lazy rows that still read these tables, so write or collect them inside the block.
+    """
+    made: list[str] = []
+    token = _leftovers.set(made)
+    try:
+        yield
+    finally:
+        _leftovers.reset(token)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def stored_table(df: DataFrame, job: str) -> DataFrame:
     """``df`` as a table in a new shared folder, so that several later steps compute it only once."""
     path = run_folder(df.sparkSession, job)
+    made = _leftovers.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return read_back(df, path)
 

@@ -100,6 +100,15 @@ def test_queue_depth_gains(spark):
     assert got == {8: (1, 100.0, 20.0, None, None), 16: (2, 200.0, 30.0, 100.0, 50.0), 64: (1, 300.0, None, 50.0, None), None: (1, 9.0, None, None, None)}
 
 
+def test_a_slow_client_stands_out(spark):
+    rows = [("fast", 0, "iops", 100), ("fast", 0, "iops", 300), ("fast", 1, "iops", 100), ("fast", 0, "lat", 2), ("fast", 1, "lat", 4), ("fast", 1, "lat", 6),
+            ("slow", 0, "iops", 100), ("slow", 0, "lat", 12), ("slow", 0, "bw", 999), ("mute", 0, "lat", 0)]
+    rows = [("r", "c", 0, h, f"{h}{thread}{m}", m, v) for h, thread, m, v in rows] + [("r", "idle", 1, "fast", "p", "iops", 0)]
+    samples = spark.createDataFrame(rows, "test_id string, cell_dir string, direction int, host string, path string, metric string, value long")
+    got = {(r.cell_dir, r.host): tuple(r)[4:] for r in limits.fio_client_balance(samples).collect()}
+    assert got == {("c", "fast"): (2, 300.0, 4.0, 1.5, 0.75), ("c", "slow"): (1, 100.0, 12.0, 0.5, 2.25), ("c", "mute"): (0, None, 0.0, None, 0.0), ("idle", "fast"): (1, 0.0, None, None, None)}
+
+
 def test_metrics_that_follow_the_load(spark):
     iops = [5, 10, 20, 0, 40, 7]
     samples = [("r", "c", "iops", v // 2, at(10 * k + s)) for k, v in enumerate(iops) for s in (1, 9) if v]
