@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from benchlake.operators.compare import run_vs_previous
+from benchlake.sources import fio
 from benchlake.sources.rados import rados_results, rados_samples
 from benchlake.sources.topology import host_records
 from benchlake.workspace import read_back
@@ -57,3 +58,13 @@ def test_stored_tables_keep_their_types_even_if_empty(spark, scratch):
     for name, table in (("some", rows), ("none", rows.where("n > 1"))):
         table.write.partitionBy("test_id").parquet(f"{scratch}/{name}")
         assert read_back(table, f"{scratch}/{name}").collect() == table.collect()
+
+
+def test_logs_without_a_usable_report_are_listed_once(spark):
+    """Made-up logs: one with a valid report, one with a broken one, one without any; a line shipped twice."""
+    reports = spark.createDataFrame([("r/c/json_output.0.h1", True), ("r/c/json_output.0.h2", False)], "path string, valid boolean")
+    lines = [(h, m, f"{t}, 5, 0, 4096") for h in ("h1", "h2", "h3") for m in ("iops", "clat") for t in (1000, 2000, 2000)]
+    rows = [("r", f"r/c/output.0.{h}_{m}.1.log", line) for h, m, line in lines] + [("r", "r/c/output.0.h3", "not a log")]
+    got = fio.fio_orphan_logs(spark.createDataFrame(rows, "test_id string, path string, line string"), reports.drop("valid"), reports).collect()
+    assert {(r.path, r.reason, r.lines) for r in got} == {
+        (f"r/c/output.0.{h}_{m}.1.log", reason, 2) for h, reason in (("h2", "invalid"), ("h3", "missing")) for m in ("iops", "clat")}
