@@ -127,6 +127,13 @@ def test_links_are_found_at_every_pair_of_bits(spark):
     assert {p for p in met if value in p} == {tuple(sorted((value, v))) for v in near if v != value}
 
 
+def test_looked_up_fingerprints_are_never_broadcast(spark):
+    """Each fingerprint looks up dozens of values, which together can exceed the memory of Spark's driver."""
+    few = spark.range(10).withColumnRenamed("id", "fingerprint")  # a table whose size Spark knows
+    plan = simhash.fingerprint_links(few, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_packed_pieces_fill_sequences_and_equal_the_tokenizer(docs, texts, empty):
     from tokenizers import Tokenizer
 
