@@ -61,6 +61,13 @@ def test_every_telemetry_line_is_kept_or_rejected(spark, odd_dir):
     assert whole + partial + counts.get("bad_timestamp", 0) == data_lines.count()
 
 
+def test_telemetry_lines_are_parsed_once(spark, odd_dir):
+    """No condition on parsed values may reach the raw lines, where it would parse each of them again."""
+    lines = spark.read.parquet(os.path.join(odd_dir, "telemetry_lines.parquet"))
+    plan = telemetry_source.telemetry_metrics(lines)[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_cast(trim(") == 1
+
+
 def test_sample_ids_are_one_per_distinct_sample_and_stable(spark, odd_dir):
     keys = ["test_id", "cell_dir", "host", "thread", "metric", "job", "offset_ms", "direction", "value"]
     distinct = cbt.fio_samples(spark, odd_dir).select(*keys).distinct().count()
