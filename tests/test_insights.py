@@ -190,6 +190,17 @@ def test_ids_outlast_facts_that_arrive_later(spark):
     assert {tuple(r) for r in after.select(*text).collect()} == {("osd1.lab", "10.0.0.1")}
 
 
+def test_few_hosts_and_cells_come_to_the_rows(spark):
+    """A thousand hosts and cells are small, so records needn't be shuffled to get their facts."""
+    run, number = F.lit("r").alias("test_id"), F.col("id").cast("string")
+    host, cell = F.concat(F.lit("h"), number, F.lit(".lab")).alias("host"), number.alias("cell_dir")
+    hosts = spark.range(1000).select(run, host, F.lit("osd").alias("roles"), F.lit("10.0.0.1").alias("ip"))
+    cells = spark.range(1000).select(run, cell, F.create_map(F.lit("mode"), F.lit("read")).alias("config"))
+    found = E.with_context(spark.range(10).select(run, host, cell), cells, hosts)
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.filter("host_roles = 'osd' and settings is not null").count() == 10
+
+
 def test_inventory_counts_what_is_in_the_feed(spark, odd_dir):
     counted = {(r.test_id, r.kind): r.records for r in loading.feed_inventory(spark, odd_dir).collect()}
     fed = {(r.test_id, r.dataset): r["count"] for r in loading.all_documents(spark, odd_dir).groupBy("test_id", "dataset").count().collect()}
