@@ -50,6 +50,23 @@ def test_load_in_batches_gives_the_same_ids(spark, odd_dir, scratch):
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
 
 
+def test_loading_leaves_long_texts_where_they_are(spark, scratch, request):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "5kb")  # too little for a list of all records
+    request.addfinalizer(lambda: spark.conf.set(limit, before))
+    target = os.path.join(scratch, "target")
+    ids = spark.range(3000).selectExpr("cast(id % 2990 as string) doc_id", "'d' dataset", "'t' test_id", "timestamp_seconds(id) ts", "cast(id as int) batch_no")
+    feed = ids.withColumn("source_json", F.repeat("doc_id", 100))
+    for created, duplicates in ((2990, 10), (0, 3000)):
+        outcomes = L.append_new(spark, feed, target)
+        report = L.load_report(outcomes).first()
+        assert (report.created, report.duplicates) == (created, duplicates)
+        assert "Exchange hashpartitioning" not in outcomes._jdf.queryExecution().executedPlan().toString()
+    stored = L.read_target(spark, target)
+    assert stored.count() == 2990 and stored.filter("batch_no >= 2990").count() == 0
+
+
 def test_dataset_folders_read_back_by_name(spark, odd_dir, scratch):
     out = os.path.join(scratch, "by_dataset")
     stored = loading.write_by_dataset(spark, odd_dir, out)
