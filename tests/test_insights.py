@@ -215,3 +215,10 @@ def test_samples_of_every_kind_in_one_table(spark, odd_dir):
     assert counts == {k: tables[k].count() * (7 if k == "rados_samples" else 1) for k in ("fio_samples", "rados_samples", "telemetry_metrics", "process_cpu")}
     assert {r[0] for r in got.filter("source = 'rados_samples'").select("mode").distinct().collect()} <= {"write", "read", "randread"}
     assert got.filter("source = 'fio_samples' and direction is null").count() == 0
+
+
+def test_facts_are_looked_up_before_lines_are_split_into_values(spark, odd_dir):
+    """A join above the union of all samples would move every single value of every telemetry line."""
+    for found in (loading.all_samples(spark, odd_dir), loading.cbt_tables(spark, odd_dir)["telemetry_metrics"]):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.find("Join") > min(plan.find(step) for step in ("Union", "Generate posexplode") if step in plan)
