@@ -64,7 +64,7 @@ def drop_last_folder(dir_: Column | str) -> Column:
 
 def strip_ws(col: Column | str) -> Column:
     """Remove leading and trailing white space of any kind (spaces, tabs, CR)."""
-    return F.regexp_replace(_c(col), r"^\s+|\s+$", "")
+    return F.btrim(_c(col), F.lit(" \t\n\x0b\f\r"))
 
 
 def to_kib(col: Column | str) -> Column:
@@ -91,6 +91,16 @@ def decimal_or_null(col: Column | str) -> Column:
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
 
+def decimals_or_null(cells: Column | str, line: Column | str) -> Column:
+    """Every cell of ``line`` read as by :func:`decimal_or_null`.
+
+    A line of nothing but digits, signs, points and exponents has no cell that a cast would take and the pattern
+    would not (``NaN``, ``1d``), so its cells are cast all at once.
+    """
+    plain = _c(line).rlike(r"^[-+.,0-9eE]*$")
+    return F.when(plain, _c(cells).try_cast("array<double>")).otherwise(F.transform(_c(cells), decimal_or_null))
+
+
 def clean_number(col: Column | str) -> Column:
     """Report cell as a number: '%' removed, 'N/A' and a bare '-' mean 0, else a decimal or null."""
     c = strip_ws(F.regexp_replace(_c(col), "%", ""))
@@ -118,7 +128,8 @@ def split_csv(line: Column | str, quoted: bool = False) -> Column:
     A trailing CR is dropped. With ``quoted`` the split ignores commas inside double quotes and
     the quotes are removed from every cell.
     """
-    clean = F.regexp_replace(_c(line), "\r$", "")
+    line = _c(line)
+    clean = F.when(line.endswith("\r"), F.regexp_replace(line, "\r$", "")).otherwise(line)
     plain = F.split(clean, ",", -1)
     if not quoted:
         return plain

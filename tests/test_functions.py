@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from benchlake.functions import (
     content_id,
     cv_pct,
+    decimal_or_null,
+    decimals_or_null,
     duration_seconds,
     grade_delta,
     pct_change,
@@ -56,3 +58,11 @@ def test_csv_split_honours_quotes_and_carriage_returns(spark):
     got = [r.c for r in df.select(split_csv("line", quoted=True).alias("c")).collect()]
     assert got == [["ts", "a,b", "c"], ["1", "2", "", "x"]]
     assert df.select(F.size(split_csv("line")).alias("n")).first().n == 4
+
+
+def test_cells_read_at_once_equal_cells_read_one_by_one(spark):
+    lines = ["1,-2.5,+.5,3.,1e5", "1,,2", ".,-,+,e,1e,1-2,1.2.3", "NaN,1d,2f,Infinity,0x1p3", " 1,2 ,\t3", "1,2\r", "", "1e999,-0", None]
+    df = spark.createDataFrame([(line,) for line in lines], "line string").select("line", split_csv("line").alias("cells"))
+    got = df.select(decimals_or_null("cells", "line").alias("all"), F.transform("cells", decimal_or_null).alias("each")).collect()
+    assert [r.all for r in got] == [r.each for r in got]
+    assert got[0].all == [1.0, -2.5, 0.5, 3.0, 100000.0] and got[3].all == [None] * 5
